@@ -42,12 +42,34 @@ def read_kafka_messages(
     )
 
 
-def read_landed_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder (or file) of landed messages as a stream, with the declared message schema."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The file source watches folders; a landed table that is one file is named
+    through a one-file glob pattern of its folder instead.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/[{name[0]}]{name[1:]}"
+
+
+def read_landed_stream(
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A landed table (a folder of Parquet files, or one file) as a stream with ``schema``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(spark, path))
+
+
+def read_landed_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder (or file) of landed messages as a stream, with the declared message schema."""
+    return read_landed_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 def write_messages_batch(messages: DataFrame, path: str, kafka: dict | None = None) -> None:
