@@ -43,16 +43,16 @@ def parse_events(messages: DataFrame, fields=EVENT_FIELDS, meta=MESSAGE_META, ke
     )
     # Text that is not one JSON object keeps no field at all; the check only
     # runs on rows the parser already marked corrupt.
-    corrupt = F.col(f"_data.{CORRUPT_FIELD}").isNotNull()
+    corrupt = F.coalesce(F.col(f"_data.{CORRUPT_FIELD}").isNotNull(), F.lit(False))
     data = F.when(corrupt & ~is_json_object(F.col("_payload_text")), F.lit(None)).otherwise(F.col("_data"))
-    parsed = parsed.withColumn("_data", data).drop("_payload_text")
+    parsed = parsed.withColumn("is_corrupt", corrupt).withColumn("_data", data).drop("_payload_text")
     cols = [F.col(m) for m in meta]
     if keep_payload:
         cols.append(F.col("payload"))
     cols += [F.col(f"_data.{f}").alias(f) for f in fields]
     if need_time:
         cols.append(parse_iso_instant(F.col("_data.timestamp")).alias("event_time"))
-    cols.append(F.coalesce(F.col(f"_data.{CORRUPT_FIELD}").isNotNull(), F.lit(False)).alias("is_corrupt"))
+    cols.append(F.col("is_corrupt"))
     return parsed.select(*cols)
 
 

@@ -138,9 +138,9 @@ def parse_alt(messages: DataFrame, keep_body: bool = False) -> DataFrame:
     corrupt. latency_ms and destination_ip are always null.
     """
     parsed = messages.withColumn("_d", parse_json_object(F.col("body"), alt_payload_schema()))
-    corrupt = F.col(f"_d.{CORRUPT_FIELD}").isNotNull()
-    parsed = parsed.withColumn(
-        "_d", F.when(corrupt & ~is_json_object(F.col("body")), F.lit(None)).otherwise(F.col("_d"))
+    corrupt = F.coalesce(F.col(f"_d.{CORRUPT_FIELD}").isNotNull(), F.lit(False))
+    parsed = parsed.withColumn("_corrupt", corrupt).withColumn(
+        "_d", F.when(F.col("_corrupt") & ~is_json_object(F.col("body")), F.lit(None)).otherwise(F.col("_d"))
     )
 
     def d(field: str) -> Column:
@@ -162,7 +162,7 @@ def parse_alt(messages: DataFrame, keep_body: bool = False) -> DataFrame:
         alt_attack_label(d("attack_type")).alias("attack_type"),
         d("is_attack").alias("is_attack"),
         parse_iso_instant(d("timestamp")).alias("event_time"),
-        F.coalesce(F.col(f"_d.{CORRUPT_FIELD}").isNotNull(), F.lit(False)).alias("is_corrupt"),
+        F.col("_corrupt").alias("is_corrupt"),
     ]
     return parsed.select(*cols)
 
