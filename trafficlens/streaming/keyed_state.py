@@ -32,6 +32,14 @@ def _ts(us):
     return None if us is None else pd.Timestamp(us * 1000)
 
 
+_COLUMNS = ["key", "change_at", "change", "seq", "value", "ts", "expires_at"]
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    """Change rows as a frame; ids stay exact 64-bit integers (no float detour for nulls)."""
+    return pd.DataFrame({c: pd.Series([r[c] for r in rows], dtype=object) for c in _COLUMNS})
+
+
 def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     k = key[0]
     out = []
@@ -54,7 +62,7 @@ def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
         if not tombstone and exp_us is not None:
             emit(exp_us, "expire", None, None, None, exp_us)
         state.remove()
-        yield pd.DataFrame(out, columns=["key", "change_at", "change", "seq", "value", "ts", "expires_at"])
+        yield _frame(out)
         return
 
     cur = state.get if state.exists else None
@@ -92,7 +100,7 @@ def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
             fire_ms = None
         if fire_ms is not None:
             state.setTimeoutTimestamp(max(fire_ms, watermark_ms + 1))
-    yield pd.DataFrame(out, columns=["key", "change_at", "change", "seq", "value", "ts", "expires_at"])
+    yield _frame(out)
 
 
 def latest_with_ttl(writes: DataFrame, watermark_delay: str) -> DataFrame:
