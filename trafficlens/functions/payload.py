@@ -32,6 +32,16 @@ def parse_json_object(text: Column, schema: T.StructType) -> Column:
     )
 
 
+def parsed_fields(text: Column, schema: T.StructType) -> Column:
+    """A generator expression yielding the fields of ``parse_json_object`` as columns.
+
+    Use it as ``df.select(..., parsed_fields(text, schema))``. The parse runs
+    once per row inside the generator, so filters and window expansion on the
+    parsed fields cannot copy the parse into several places of the plan.
+    """
+    return F.inline(F.array(parse_json_object(text, schema)))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object."""
     return F.json_object_keys(text).isNotNull()

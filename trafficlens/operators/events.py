@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.payload import (
-    CORRUPT_FIELD,
-    corrupt_reason,
-    decode_utf8,
-    is_json_object,
-    parse_json_object,
-)
+from trafficlens.functions.payload import CORRUPT_FIELD, corrupt_reason, decode_utf8, parsed_fields
 from trafficlens.functions.rules import error_flag
 from trafficlens.functions.timefmt import canonical_instant, floor_millis_between, parse_iso_instant
 from trafficlens.schemas import EVENT_FIELDS, event_payload_schema
@@ -38,21 +32,15 @@ def parse_events(messages: DataFrame, fields=EVENT_FIELDS, meta=MESSAGE_META, ke
     parsed = decoded.select(
         *meta,
         *(["payload"] if keep_payload else []),
-        F.col("payload").alias("_payload_text"),
-        parse_json_object(F.col("payload"), event_payload_schema(fields)).alias("_data"),
+        parsed_fields(F.col("payload"), event_payload_schema(fields)),
     )
-    # Text that is not one JSON object keeps no field at all; the check only
-    # runs on rows the parser already marked corrupt.
-    corrupt = F.coalesce(F.col(f"_data.{CORRUPT_FIELD}").isNotNull(), F.lit(False))
-    data = F.when(corrupt & ~is_json_object(F.col("_payload_text")), F.lit(None)).otherwise(F.col("_data"))
-    parsed = parsed.withColumn("is_corrupt", corrupt).withColumn("_data", data).drop("_payload_text")
     cols = [F.col(m) for m in meta]
     if keep_payload:
         cols.append(F.col("payload"))
-    cols += [F.col(f"_data.{f}").alias(f) for f in fields]
+    cols += [F.col(f) for f in fields]
     if need_time:
-        cols.append(parse_iso_instant(F.col("_data.timestamp")).alias("event_time"))
-    cols.append(F.col("is_corrupt"))
+        cols.append(parse_iso_instant(F.col("timestamp")).alias("event_time"))
+    cols.append(F.col(CORRUPT_FIELD).isNotNull().alias("is_corrupt"))
     return parsed.select(*cols)
 
 

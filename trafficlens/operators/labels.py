@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.payload import CORRUPT_FIELD, corrupt_reason, is_json_object, parse_json_object
+from trafficlens.functions.payload import CORRUPT_FIELD, corrupt_reason, parsed_fields
 from trafficlens.functions.rules import ATTACK_RULE_LABELS, NORMAL, alt_attack_label, rule_label
 from trafficlens.functions.timefmt import bucket_start, parse_iso_instant
 from trafficlens.schemas import alt_payload_schema
@@ -137,32 +137,24 @@ def parse_alt(messages: DataFrame, keep_body: bool = False) -> DataFrame:
     or number sent as text, a fraction or a number beyond 32 bits marks the row
     corrupt. latency_ms and destination_ip are always null.
     """
-    parsed = messages.withColumn("_d", parse_json_object(F.col("body"), alt_payload_schema()))
-    corrupt = F.coalesce(F.col(f"_d.{CORRUPT_FIELD}").isNotNull(), F.lit(False))
-    parsed = parsed.withColumn("_corrupt", corrupt).withColumn(
-        "_d", F.when(F.col("_corrupt") & ~is_json_object(F.col("body")), F.lit(None)).otherwise(F.col("_d"))
-    )
-
-    def d(field: str) -> Column:
-        return F.col(f"_d.{field}")
-
+    keep = ["msg_id", *(["body"] if keep_body else [])]
+    parsed = messages.select(*keep, parsed_fields(F.col("body"), alt_payload_schema()))
     cols = [
-        "msg_id",
-        *(["body"] if keep_body else []),
-        d("event_id").alias("src_event_id"),
-        d("timestamp").alias("timestamp"),
-        d("source_ip").alias("source_ip"),
+        *keep,
+        F.col("event_id").alias("src_event_id"),
+        "timestamp",
+        "source_ip",
         F.lit(None).cast("string").alias("destination_ip"),
-        d("method").alias("http_method"),
-        d("path").alias("url_path"),
-        d("user_agent").alias("user_agent"),
-        d("status_code").alias("response_status"),
-        d("response_size_bytes").alias("response_size"),
+        F.col("method").alias("http_method"),
+        F.col("path").alias("url_path"),
+        "user_agent",
+        F.col("status_code").alias("response_status"),
+        F.col("response_size_bytes").alias("response_size"),
         F.lit(None).cast("int").alias("latency_ms"),
-        alt_attack_label(d("attack_type")).alias("attack_type"),
-        d("is_attack").alias("is_attack"),
-        parse_iso_instant(d("timestamp")).alias("event_time"),
-        F.col("_corrupt").alias("is_corrupt"),
+        alt_attack_label(F.col("attack_type")).alias("attack_type"),
+        "is_attack",
+        parse_iso_instant(F.col("timestamp")).alias("event_time"),
+        F.col(CORRUPT_FIELD).isNotNull().alias("is_corrupt"),
     ]
     return parsed.select(*cols)
 

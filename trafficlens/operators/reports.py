@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions.formatting import fixed, or_none, percent
-from trafficlens.functions.payload import is_json_object, parse_json_object
+from trafficlens.functions.payload import parsed_fields
 from trafficlens.functions.rules import attack_class, request_label
 from trafficlens.functions.timefmt import parse_iso_instant, time_of_day
 from trafficlens.operators.sequence import global_rank
@@ -56,29 +56,32 @@ def store_value_problems(writes: DataFrame) -> DataFrame:
     field written with a fraction part; missing_field: any record field absent;
     null_ip: source_ip null.
     """
-    typed = parse_json_object(F.col("value"), record_payload_schema())
-    # The same value read with every field as text keeps each number as written.
-    as_text = parse_json_object(
-        F.col("value"), T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
+    base = ["write_id", "key", "written_at", "value"]
+    typed_schema = record_payload_schema()
+    text_schema = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
+    # The value read twice, each parse once per row: typed, and with every
+    # field as text (which keeps each number as written).
+    typed = writes.select(*base, parsed_fields(F.col("value"), typed_schema)).select(
+        *base, *[F.col(f).alias(f"t_{f}") for f in RECORD_FIELDS]
     )
-    checked = writes.select(
-        "write_id", "key", "written_at", "value", typed.alias("_t"), as_text.alias("_s"),
-        F.json_object_keys(F.col("value")).alias("_keys"),
+    both = typed.select(*typed.columns, parsed_fields(F.col("value"), text_schema)).select(
+        *typed.columns, *[F.col(f).alias(f"s_{f}") for f in RECORD_FIELDS]
     )
+    checked = both.withColumn("_keys", F.json_object_keys(F.col("value")))
     # A bare NaN token as any field's value (a quoted "NaN" is text, not NaN).
     has_nan = F.col("value").rlike(NAN_TOKEN_REGEX)
     float_int = F.lit(False)
     for f in EVENT_INT_FIELDS:
-        text = F.col(f"_s.{f}")
-        number = F.col(f"_t.{f}")
+        text = F.col(f"s_{f}")
+        number = F.col(f"t_{f}")
         float_int = float_int | F.coalesce(number.isNotNull() & ~F.isnan(number) & text.rlike("[.eE]"), F.lit(False))
     missing = F.size(F.array_except(F.array(*[F.lit(f) for f in RECORD_FIELDS]), F.col("_keys"))) > 0
     problem = (
-        F.when(~is_json_object(F.col("value")), F.lit("not_json"))
+        F.when(F.col("_keys").isNull(), F.lit("not_json"))
         .when(has_nan, F.lit("nan"))
         .when(float_int, F.lit("float_int"))
         .when(missing, F.lit("missing_field"))
-        .when(F.col("_s.source_ip").isNull(), F.lit("null_ip"))
+        .when(F.col("s_source_ip").isNull(), F.lit("null_ip"))
     )
     return checked.select("write_id", "key", "written_at", problem.alias("problem")).where(
         F.col("problem").isNotNull()

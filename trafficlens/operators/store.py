@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trafficlens.functions.payload import CORRUPT_FIELD, is_json_object, parse_json_object
+from trafficlens.functions.payload import CORRUPT_FIELD, parsed_fields
 from trafficlens.functions.rules import is_threat_key
 from trafficlens.functions.timefmt import add_seconds
 from trafficlens.schemas import RECORD_FIELDS, RECORD_INT_FIELDS, record_payload_schema
@@ -64,46 +65,39 @@ def live_state(writes: DataFrame, as_of: Column) -> DataFrame:
     return state_at(writes, as_of).where("live").select("key", "value", "write_id", "written_at", "expires_at")
 
 
-def decode_record(value: Column) -> Column:
-    """A stored threat record as a struct of the thirteen typed fields.
+def with_record_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds the thirteen record fields decoded from the stored JSON in ``value_col``.
 
     Fields are taken by exact name. Numbers with a zero fraction count as
     integers; other fractions, NaN, numbers beyond 32 bits and missing fields
-    give null; text is kept as written. A value that is not a JSON object gives
-    all-null fields.
+    give null; text is kept as written. A value that is not a JSON object
+    gives all-null fields. Each value is parsed once (inside a generator).
     """
-    raw = parse_json_object(value, record_payload_schema())
-    # Only rows the parser marked corrupt pay for the object check.
-    not_object = F.coalesce(raw.getField(CORRUPT_FIELD).isNotNull() & ~is_json_object(value), F.lit(False))
+    clash = set(df.columns) & (set(RECORD_FIELDS) | {CORRUPT_FIELD})
+    if clash:
+        raise ValueError(f"columns would be overwritten by record fields: {sorted(clash)}")
+    raw = df.select(*df.columns, parsed_fields(F.col(value_col), record_payload_schema()))
 
     def as_int(name: str) -> Column:
-        d = raw.getField(name)
+        d = F.col(name)
         ok = ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) <= INT32_MAX)
-        return F.when(ok, d.cast("int"))
+        return F.when(ok, d.cast("int")).alias(name)
 
     fields = []
     for name in RECORD_FIELDS:
         if name in RECORD_INT_FIELDS:
-            col = as_int(name)
+            fields.append(as_int(name))
         elif name == "ml_score":
-            d = raw.getField(name)
-            col = F.when(~F.isnan(d), d)
+            fields.append(F.when(~F.isnan(F.col(name)), F.col(name)).alias(name))
         else:
-            col = raw.getField(name)
-        fields.append(F.when(~not_object, col).alias(name))
-    return F.struct(*fields)
-
-
-def with_record_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds the thirteen record fields decoded from ``value_col``."""
-    return df.withColumn("_rec", decode_record(F.col(value_col))).select(
-        *df.columns, *[F.col(f"_rec.{f}").alias(f) for f in RECORD_FIELDS]
-    )
+            fields.append(F.col(name))
+    return raw.select(*df.columns, *fields)
 
 
-def record_source_ip(value: Column) -> Column:
-    """Only the ``source_ip`` of a stored record (null if missing or not a JSON object)."""
-    return decode_record(value).getField("source_ip")
+def with_record_source_ip(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds only ``source_ip`` of the stored record (null if missing or not a JSON object)."""
+    schema = T.StructType([T.StructField("source_ip", T.StringType())])
+    return df.select(*df.columns, parsed_fields(F.col(value_col), schema)).drop(CORRUPT_FIELD)
 
 
 def _key_order():

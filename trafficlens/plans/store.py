@@ -90,7 +90,7 @@ def active_threat_count(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 def blocked_ips_api(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per live threat key with the address written in its record."""
     live = _live_threats(spark, data_dir, as_of)
-    return live.select("key", st.record_source_ip(F.col("value")).alias("source_ip"))
+    return st.with_record_source_ip(live.select("key", "value")).select("key", "source_ip")
 
 
 def active_count_timeline(
@@ -103,7 +103,7 @@ def active_count_timeline(
     and minutes are then counted with partial aggregation.
     """
     writes = st.threat_writes(_writes(spark, data_dir))
-    intervals = st.live_intervals(writes).withColumn("source_ip", st.record_source_ip(F.col("value")))
+    intervals = st.with_record_source_ip(st.live_intervals(writes))
     t0, t1 = instant(start), instant(end)
     minute = F.expr("INTERVAL 1 MINUTE")
     first = F.greatest(t0, _ceil_minute(F.col("live_from")))

@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from trafficlens.config import table_path
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A landed file with one row group is scanned by one task whatever its size;
+    a round-robin spread lets the parse run on every core. Large inputs
+    already scan as many partitions and pass through unchanged (no shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The landed table ``name`` below ``base_dir`` (``<base_dir>/<name>.parquet``)."""
     return spark.read.parquet(table_path(base_dir, name))
@@ -18,14 +31,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def access_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The access-event topic as landed: event_id, topic_partition, topic_offset, broker_ts, value."""
-    return read_table(spark, base_dir, "access_messages").select(
-        "event_id", "topic_partition", "topic_offset", "broker_ts", "value"
+    return spread(
+        read_table(spark, base_dir, "access_messages").select(
+            "event_id", "topic_partition", "topic_offset", "broker_ts", "value"
+        )
     )
 
 
 def alt_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The second feed as landed: msg_id, received_at, body."""
-    return read_table(spark, base_dir, "alt_messages").select("msg_id", "received_at", "body")
+    return spread(read_table(spark, base_dir, "alt_messages").select("msg_id", "received_at", "body"))
 
 
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,7 +52,7 @@ def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The expiring store's write log: write_id, key, value, written_at, ttl_s."""
-    return read_table(spark, base_dir, "store_writes").select("write_id", "key", "value", "written_at", "ttl_s")
+    return spread(read_table(spark, base_dir, "store_writes").select("write_id", "key", "value", "written_at", "ttl_s"))
 
 
 def sqli_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
