@@ -15,6 +15,37 @@ from trafficlens.sources import tables
 
 _LOADED: dict[str, PipelineModel] = {}
 
+# DuckDB SQL statements over the ``training_rows`` table, used as independent checks.
+
+# SQL: rows with all three features and the label.
+TRAINING_TABLE_SQL = """
+SELECT row_id, response_size, latency_ms, is_error, label FROM training_rows
+WHERE row_id IS NOT NULL AND response_size IS NOT NULL AND latency_ms IS NOT NULL
+  AND is_error IS NOT NULL AND label IS NOT NULL
+"""
+
+# SQL: the rows the training table leaves out, with the reason and the null columns.
+TRAINING_ROWS_REJECTS_SQL = """
+SELECT row_id,
+       CASE WHEN label IS NULL THEN 'null_label' ELSE 'null_feature' END AS reason,
+       list_filter([CASE WHEN response_size IS NULL THEN 'response_size' END,
+                    CASE WHEN latency_ms IS NULL THEN 'latency_ms' END,
+                    CASE WHEN is_error IS NULL THEN 'is_error' END,
+                    CASE WHEN label IS NULL THEN 'label' END], lambda x: x IS NOT NULL) AS null_columns
+FROM training_rows
+WHERE response_size IS NULL OR latency_ms IS NULL OR is_error IS NULL OR label IS NULL
+"""
+
+# SQL: the MD5 bucket and the test flag of every training-table row.
+TRAIN_TEST_SPLIT_SQL = """
+SELECT row_id, bucket, bucket < 20 AS is_test FROM (
+  SELECT row_id, (('0x' || substr(md5('42:' || row_id::VARCHAR), 1, 8))::BIGINT % 100)::INTEGER AS bucket
+  FROM training_rows
+  WHERE row_id IS NOT NULL AND response_size IS NOT NULL AND latency_ms IS NOT NULL
+    AND is_error IS NOT NULL AND label IS NOT NULL
+)
+"""
+
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
     return dataset_path(spark, data_dir, "threat_model")

@@ -13,37 +13,151 @@ from trafficlens.schemas import RECORD_FIELDS
 from trafficlens.sources import tables
 from trafficlens.sources.sinks import replace_and_read
 
-# SQL over the store_writes table: the number of live threat keys at a time and the dashboard status.
-ACTIVE_THREAT_COUNT_SQL = """
-WITH latest AS (
-  SELECT key, value, written_at, ttl_s,
+# DuckDB SQL statements of the store queries over the ``store_writes`` table, used
+# as independent checks. The time is the default as_of, 2026-11-03 09:10:00 UTC.
+_AS_OF_SQL = "TIMESTAMPTZ '2026-11-03 09:10:00+00'"
+
+# Each key's latest write at or before the time, and whether it is live.
+_STATE_SQL = f"""
+latest AS (
+  SELECT key, value, write_id, written_at, ttl_s,
+         written_at + ttl_s * INTERVAL 1 SECOND AS expires_at,
          row_number() OVER (PARTITION BY key ORDER BY written_at DESC, write_id DESC) AS rn
   FROM store_writes
-  WHERE written_at <= TIMESTAMPTZ '2026-11-03 09:10:00+00'
+  WHERE written_at <= {_AS_OF_SQL}
 ), live AS (
-  SELECT key FROM latest
-  WHERE rn = 1 AND starts_with(key, 'threat:') AND value IS NOT NULL
-    AND (ttl_s IS NULL OR TIMESTAMPTZ '2026-11-03 09:10:00+00' < written_at + ttl_s * INTERVAL 1 SECOND)
+  SELECT key, value, write_id, written_at, expires_at FROM latest
+  WHERE rn = 1 AND value IS NOT NULL AND (ttl_s IS NULL OR {_AS_OF_SQL} < expires_at)
+)"""
+
+# The thirteen record fields of a stored JSON value (alias j: the value when it is a JSON object).
+_TEXT_FIELD_SQL = (
+    "CASE json_type(j, '$.{f}') WHEN 'VARCHAR' THEN json_extract_string(j, '$.{f}') WHEN 'NULL' THEN NULL "
+    "ELSE json_extract(j, '$.{f}')::VARCHAR END AS {f}"
+)
+_INT_FIELD_SQL = (
+    "CASE WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.{f}')::VARCHAR AS INTEGER) "
+    "WHEN json_type(j, '$.{f}') = 'DOUBLE' AND isfinite(json_extract(j, '$.{f}')::DOUBLE) "
+    "AND json_extract(j, '$.{f}')::DOUBLE = floor(json_extract(j, '$.{f}')::DOUBLE) "
+    "AND abs(json_extract(j, '$.{f}')::DOUBLE) <= 2147483647 THEN json_extract(j, '$.{f}')::DOUBLE::INTEGER END AS {f}"
+)
+_SCORE_FIELD_SQL = (
+    "CASE WHEN json_type(j, '$.ml_score') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "AND NOT isnan(json_extract(j, '$.ml_score')::DOUBLE) THEN json_extract(j, '$.ml_score')::DOUBLE END AS ml_score"
 )
-SELECT TIMESTAMPTZ '2026-11-03 09:10:00+00' AS as_of,
+_RECORD_SQL = ",\n       ".join(
+    _SCORE_FIELD_SQL
+    if f == "ml_score"
+    else (_INT_FIELD_SQL if f in ("response_status", "response_size", "latency_ms", "is_error", "is_threat") else _TEXT_FIELD_SQL).format(f=f)
+    for f in RECORD_FIELDS
+)
+
+
+def _decoded_sql(source: str, columns: str) -> str:
+    """Rows of ``source`` with the record fields of ``value`` (invalid JSON and non-objects give nulls)."""
+    return f"""
+valid AS (SELECT {columns}, CASE WHEN json_valid(value) THEN value END AS j0 FROM {source}),
+objects AS (SELECT {columns}, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM valid),
+decoded AS (SELECT {columns}, {_RECORD_SQL} FROM objects)"""
+
+
+# SQL: the number of live threat keys at the time and the dashboard status.
+ACTIVE_THREAT_COUNT_SQL = f"""
+WITH {_STATE_SQL}
+SELECT timezone('UTC', {_AS_OF_SQL}) AS as_of,
        count(*)::BIGINT AS active_count,
        CASE WHEN count(*) > 0 THEN 'red' ELSE 'green' END AS status
+FROM live WHERE starts_with(key, 'threat:')
+"""
+
+# SQL: every key's live state at the time, deletes applied, any prefix.
+STORE_STATE_COMPACTION_SQL = f"""
+WITH {_STATE_SQL}
+SELECT key, value, write_id, timezone('UTC', written_at) AS written_at, timezone('UTC', expires_at) AS expires_at
 FROM live
 """
 
-# SQL over the store_writes table: every key's live state at a time, deletes applied.
-STORE_STATE_COMPACTION_SQL = """
-WITH latest AS (
-  SELECT key, value, write_id, written_at, ttl_s,
-         row_number() OVER (PARTITION BY key ORDER BY written_at DESC, write_id DESC) AS rn
-  FROM store_writes
-  WHERE written_at <= TIMESTAMPTZ '2026-11-03 09:10:00+00'
+# SQL: each live threat key with the address written in its record.
+BLOCKED_IPS_API_SQL = f"""
+WITH {_STATE_SQL}, {_decoded_sql("(SELECT * FROM live WHERE starts_with(key, 'threat:'))", "key, value")}
+SELECT key, source_ip FROM decoded
+"""
+
+# SQL: every live threat record with its fields and the count.
+ACTIVE_THREATS_API_SQL = f"""
+WITH {_STATE_SQL}, {_decoded_sql("(SELECT * FROM live WHERE starts_with(key, 'threat:'))", "key, value, written_at, expires_at")}
+SELECT key, {", ".join(RECORD_FIELDS)},
+       timezone('UTC', written_at) AS written_at, timezone('UTC', expires_at) AS expires_at,
+       (count(*) OVER ())::BIGINT AS active_count
+FROM decoded
+"""
+
+# SQL: the newest threat record per address written up to the time, and whether its key is live.
+LATEST_THREAT_PER_IP_SQL = f"""
+WITH {_STATE_SQL},
+{_decoded_sql("(SELECT * FROM store_writes WHERE starts_with(key, 'threat:') AND value IS NOT NULL AND written_at <= " + _AS_OF_SQL + ")", "key, value, write_id, written_at")},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_ip ORDER BY written_at DESC, write_id DESC) AS rn
+  FROM decoded WHERE source_ip IS NOT NULL
+)
+SELECT r.source_ip, r.key, r.write_id, timezone('UTC', r.written_at) AS written_at, r.attack_type, r.ml_score,
+       (l.key IS NOT NULL) AS live
+FROM ranked r LEFT JOIN (SELECT key FROM live WHERE starts_with(key, 'threat:')) l ON r.key = l.key
+WHERE r.rn = 1
+"""
+
+# SQL: one audit line per stored threat write, with the score at two decimals.
+BLOCK_AUDIT_LINES_SQL = f"""
+WITH {_decoded_sql("(SELECT * FROM store_writes WHERE starts_with(key, 'threat:') AND value IS NOT NULL)", "write_id, written_at, value")}
+SELECT write_id, timezone('UTC', written_at) AS written_at, source_ip, attack_type, ml_score,
+       '  [BLOCKED] IP: ' || coalesce(source_ip, 'None') || ' | Type: ' || coalesce(attack_type, 'None')
+       || ' | Score: ' || coalesce(printf('%.2f', round(ml_score, 2)), 'None') AS line
+FROM decoded
+"""
+
+# SQL: live threat keys and distinct addresses at every minute of the log.
+ACTIVE_COUNT_TIMELINE_SQL = f"""
+WITH minutes AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-11-03 08:00:00+00', TIMESTAMPTZ '2026-11-03 10:00:00+00', INTERVAL 1 MINUTE)) AS m
+), threat AS (
+  SELECT * FROM store_writes WHERE starts_with(key, 'threat:')
+), latest AS (
+  SELECT m.m, t.key, t.value, t.written_at, t.ttl_s,
+         row_number() OVER (PARTITION BY m.m, t.key ORDER BY t.written_at DESC, t.write_id DESC) AS rn
+  FROM minutes m JOIN threat t ON t.written_at <= m.m
+), live AS (
+  SELECT m, key, value FROM latest
+  WHERE rn = 1 AND value IS NOT NULL AND (ttl_s IS NULL OR m < written_at + ttl_s * INTERVAL 1 SECOND)
+), {_decoded_sql("live", "m, key, value")}
+SELECT timezone('UTC', mm.m) AS as_of, count(d.key)::BIGINT AS active_count, count(DISTINCT d.source_ip)::BIGINT AS distinct_ips
+FROM minutes mm LEFT JOIN decoded d ON d.m = mm.m
+GROUP BY mm.m
+"""
+
+# SQL: the change log of the threat keys (upserts, deletes that find the key live, expiries).
+BLOCKLIST_CHANGELOG_SQL = """
+WITH horizon AS (SELECT max(written_at) AS h FROM store_writes),
+w AS (
+  SELECT key, value, write_id, written_at,
+         written_at + ttl_s * INTERVAL 1 SECOND AS expires_at,
+         lag(value IS NULL) OVER k AS prev_is_delete,
+         lag(written_at + ttl_s * INTERVAL 1 SECOND) OVER k AS prev_expires_at,
+         lag(write_id) OVER k AS prev_id,
+         lead(written_at) OVER k AS next_written_at,
+         lead(write_id) OVER k AS next_id
+  FROM store_writes WHERE starts_with(key, 'threat:')
+  WINDOW k AS (PARTITION BY key ORDER BY written_at, write_id)
 )
-SELECT key, value, write_id, written_at,
-       written_at + ttl_s * INTERVAL 1 SECOND AS expires_at
-FROM latest
-WHERE rn = 1 AND value IS NOT NULL
-  AND (ttl_s IS NULL OR TIMESTAMPTZ '2026-11-03 09:10:00+00' < written_at + ttl_s * INTERVAL 1 SECOND)
+SELECT key, timezone('UTC', written_at) AS change_at, 'upsert' AS change, write_id, timezone('UTC', expires_at) AS expires_at
+FROM w WHERE value IS NOT NULL
+UNION ALL
+SELECT key, timezone('UTC', written_at), 'delete', write_id, NULL
+FROM w WHERE value IS NULL AND prev_id IS NOT NULL AND NOT prev_is_delete
+  AND (prev_expires_at IS NULL OR written_at < prev_expires_at)
+UNION ALL
+SELECT key, timezone('UTC', expires_at), 'expire', NULL, timezone('UTC', expires_at)
+FROM w, horizon WHERE value IS NOT NULL AND expires_at IS NOT NULL AND expires_at <= horizon.h
+  AND (next_id IS NULL OR next_written_at >= expires_at)
 """
 
 RECORD_OUTPUT = tuple(RECORD_FIELDS)

@@ -11,6 +11,24 @@ from trafficlens.sources import tables
 
 PROFILE_FIELDS = ("timestamp", "source_ip", "response_size", "latency_ms")
 
+# DuckDB SQL over the ``access_messages`` table, used as an independent check:
+# messages per 5 s bucket of arrival time, with the running total and rate.
+INGEST_RATE_SQL = """
+WITH b AS (
+  SELECT (epoch_us(broker_ts) // 5000000) AS bucket, count(*) AS events FROM access_messages GROUP BY 1
+), bounds AS (SELECT min(bucket) AS lo, max(bucket) AS hi FROM b),
+grid AS (SELECT unnest(generate_series(lo, hi)) AS bucket, lo FROM bounds),
+filled AS (
+  SELECT g.bucket, g.lo, coalesce(b.events, 0)::BIGINT AS events FROM grid g LEFT JOIN b ON b.bucket = g.bucket
+), totals AS (
+  SELECT bucket, lo, events, (sum(events) OVER (ORDER BY bucket))::BIGINT AS total FROM filled
+)
+SELECT make_timestamp(bucket * 5000000) AS bucket_start, events, total,
+       total / ((bucket - lo + 1) * 5.0) AS rate,
+       printf('%.2f', round(total / ((bucket - lo + 1) * 5.0), 2)) AS rate_text
+FROM totals
+"""
+
 
 def traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address and 10 s window sliding by 5 s (event time): mean size, largest latency."""
