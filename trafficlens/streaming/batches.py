@@ -26,7 +26,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 def read_batches(spark: SparkSession, root: str, schema_ddl: str | None = None) -> DataFrame:
     """All batches written below ``root`` (with their ``batch_id`` column)."""
     try:
-        return spark.read.parquet(root)
+        df = spark.read.parquet(root)
+        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
     except Exception:
         if schema_ddl is None:
             raise
