@@ -133,3 +133,19 @@ def test_threat_feed_order(spark):
     assert non_null == sorted(non_null, reverse=True)
     assert all(t is None for t in times[len(non_null):])
     assert store.active_threat_count(spark, data_dir("sf0.01")).first()["active_count"] == len(feed)
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 7, 100_000])
+def test_bucket_edges_do_not_change_results(spark, bucket_seconds):
+    from pyspark.sql import functions as F
+
+    from trafficlens.operators import store as st
+    from trafficlens.sources import tables
+
+    writes = ref.load_writes(data_dir("odd"))
+    threat = st.threat_writes(tables.store_writes(spark, data_dir("odd")))
+    got = st.episodes(threat, bucket_seconds).select("key", "started_at", "ended_at", "writes", "last_write_id")
+    _same_rows([tuple(r) for r in got.collect()], ref.episodes(writes))
+    horizon = max(w["written_at"] for w in writes)
+    log = st.changelog(threat, F.lit(horizon).cast("timestamp"), bucket_seconds)
+    _same_rows([tuple(r) for r in log.select("key", "change_at", "change", "write_id", "expires_at").collect()], ref.changelog(writes))

@@ -9,13 +9,14 @@ has not expired (``as_of < written_at + ttl_s``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions.payload import CORRUPT_FIELD, parsed_fields
 from trafficlens.functions.rules import is_threat_key
 from trafficlens.functions.timefmt import add_seconds
+from trafficlens.operators.sequence import keyed_neighbours, keyed_running_sum
 from trafficlens.schemas import RECORD_FIELDS, RECORD_INT_FIELDS, record_payload_schema
 
 INT32_MAX = 2_147_483_647
@@ -100,36 +101,29 @@ def with_record_source_ip(df: DataFrame, value_col: str = "value") -> DataFrame:
     return df.select(*df.columns, parsed_fields(F.col(value_col), schema)).drop(CORRUPT_FIELD)
 
 
-def _key_order():
-    return Window.partitionBy("key").orderBy("written_at", "write_id")
-
-
-def with_neighbours(writes: DataFrame) -> DataFrame:
+def with_neighbours(writes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Adds each write's previous and next write of the same key, in (written_at, write_id) order.
 
-    Columns added: is_delete, expires_at, prev_is_delete, prev_expires_at,
-    has_prev, next_written_at, next_is_delete, has_next.
+    Columns added: is_delete, expires_at, has_prev, prev_is_delete,
+    prev_expires_at, has_next, next_written_at, next_is_delete. Ordering runs
+    per (key, time bucket), so a key with a large share of all writes is
+    still spread over many tasks.
     """
-    w = _key_order()
     base = writes.withColumn("is_delete", F.col("value").isNull()).withColumn(
         "expires_at", expiry(F.col("written_at"), F.col("ttl_s"))
     )
-    return (
-        base.withColumn("has_prev", F.lag(F.lit(True)).over(w).isNotNull())
-        .withColumn("prev_is_delete", F.lag("is_delete").over(w))
-        .withColumn("prev_expires_at", F.lag("expires_at").over(w))
-        .withColumn("has_next", F.lead(F.lit(True)).over(w).isNotNull())
-        .withColumn("next_written_at", F.lead("written_at").over(w))
-        .withColumn("next_is_delete", F.lead("is_delete").over(w))
+    n = keyed_neighbours(
+        base, "key", "written_at", "write_id", ["written_at", "is_delete", "expires_at"], bucket_seconds
     )
+    return n.drop("prev_written_at", "next_expires_at")
 
 
-def live_intervals(writes: DataFrame) -> DataFrame:
+def live_intervals(writes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per non-null write, the interval [live_from, live_until) in which it is the key's live state.
 
     ``live_until`` is null when the write never stops being live.
     """
-    n = with_neighbours(writes).where(~F.col("is_delete"))
+    n = with_neighbours(writes, bucket_seconds).where(~F.col("is_delete"))
     until = F.least(F.col("next_written_at"), F.col("expires_at"))  # least() skips nulls
     return n.select(
         "key",
@@ -140,7 +134,7 @@ def live_intervals(writes: DataFrame) -> DataFrame:
     ).where(F.col("live_until").isNull() | (F.col("live_until") > F.col("live_from")))
 
 
-def episodes(writes: DataFrame) -> DataFrame:
+def episodes(writes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Maximal periods during which a key stays live, merging refreshes before expiry.
 
     A non-null write continues the current episode when it comes at or before
@@ -148,15 +142,14 @@ def episodes(writes: DataFrame) -> DataFrame:
     otherwise it starts a new one. An episode ends at its last write's expiry,
     or at a delete that finds the key live.
     """
-    n = with_neighbours(writes)
+    n = with_neighbours(writes, bucket_seconds)
     continues = (
         F.col("has_prev")
         & ~F.col("prev_is_delete")
         & (F.col("prev_expires_at").isNull() | (F.col("written_at") <= F.col("prev_expires_at")))
     )
     puts = n.where(~F.col("is_delete")).withColumn("_starts", F.when(continues, 0).otherwise(1))
-    w = _key_order().rowsBetween(Window.unboundedPreceding, 0)
-    puts = puts.withColumn("_episode", F.sum("_starts").over(w))
+    puts = keyed_running_sum(puts, "key", "written_at", "write_id", "_starts", "_episode", bucket_seconds)
     ends_by_delete = (
         F.col("has_next")
         & F.col("next_is_delete")
@@ -173,7 +166,7 @@ def episodes(writes: DataFrame) -> DataFrame:
     ).drop("_episode")
 
 
-def changelog(writes: DataFrame, horizon: Column) -> DataFrame:
+def changelog(writes: DataFrame, horizon: Column, bucket_seconds: int = 60) -> DataFrame:
     """Upsert, delete and expire rows of keyed state with a TTL.
 
     An 'upsert' per non-null write; a 'delete' per null write that finds the
@@ -181,7 +174,7 @@ def changelog(writes: DataFrame, horizon: Column) -> DataFrame:
     key precedes (a write exactly at the expiry comes after it), up to
     ``horizon``.
     """
-    n = with_neighbours(writes)
+    n = with_neighbours(writes, bucket_seconds)
     upserts = n.where(~F.col("is_delete")).select(
         "key",
         F.col("written_at").alias("change_at"),
