@@ -31,6 +31,7 @@ from trafficlens.operators import model as mdl
 from trafficlens.operators import reports
 from trafficlens.operators import traffic as tr
 from trafficlens.schemas import RECORD_FIELDS
+from trafficlens.sources.tables import spread
 from trafficlens.streaming.batches import write_batch
 from trafficlens.streaming.keyed_state import latest_with_ttl
 
@@ -70,9 +71,11 @@ def scored_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
     return mdl.score_events(model, ev.with_features(ev.parse_events(messages)))
 
 
-def _detection_batch(paths: DetectionPaths, ttl_seconds: int):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+def _detection_batch(model: PipelineModel, paths: DetectionPaths, ttl_seconds: int):
+    def process(messages: DataFrame, batch_id: int) -> None:
+        # Each micro-batch is a static DataFrame: a batch that arrives in
+        # fewer partitions than there are cores is spread before parsing.
+        batch = scored_stream(spread(messages), model).persist()
         try:
             summary = batch.agg(
                 F.count(F.lit(1)).alias("messages"),
@@ -103,11 +106,13 @@ def start_detection(
     ttl_seconds: int = THREAT_TTL_SECONDS,
     name: str = "threat_detection",
 ) -> StreamingQuery:
-    """Start the detection query (threat log, audit lines, batch summary)."""
-    scored = scored_stream(messages, model)
+    """Start the detection query (threat log, audit lines, batch summary).
+
+    The model is loaded once by the caller and scores every micro-batch.
+    """
     writer = (
-        scored.writeStream.queryName(name)
-        .foreachBatch(_detection_batch(paths, ttl_seconds))
+        messages.writeStream.queryName(name)
+        .foreachBatch(_detection_batch(model, paths, ttl_seconds))
         .option("checkpointLocation", paths.checkpoint("detection"))
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -135,8 +140,16 @@ def start_blocklist(
     watermark_delay: str = "15 minutes",
     ttl_seconds: int = THREAT_TTL_SECONDS,
     name: str = "blocklist_state",
+    spread_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the blocklist query: latest flagged record per address with a TTL, as a change log."""
+    """Start the blocklist query: latest flagged record per address with a TTL, as a change log.
+
+    ``spread_partitions`` round-robins the messages before parsing, for
+    sources that deliver few partitions (a Kafka topic with many partitions
+    needs none).
+    """
+    if spread_partitions:
+        messages = messages.repartition(spread_partitions)
     changes = latest_with_ttl(flagged_writes(scored_stream(messages, model), ttl_seconds), watermark_delay)
     return (
         changes.writeStream.queryName(name)
@@ -162,8 +175,11 @@ def start_profile(
     time_col: str = "event_time",
     watermark_delay: str = "10 seconds",
     name: str = "traffic_profile",
+    spread_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the traffic profile query; each batch's changed windows land in ``out_path``."""
+    if spread_partitions:
+        messages = messages.repartition(spread_partitions)
     parsed = ev.parse_events(messages, fields=("timestamp", "source_ip", "response_size", "latency_ms"))
     if time_col == "processing_time":
         parsed = parsed.withColumn("processing_time", F.current_timestamp())

@@ -250,9 +250,13 @@ def run_detection(
 ) -> det.DetectionPaths:
     """Run detection and blocklist (and optionally the profile) over one message stream until drained."""
     paths = det.DetectionPaths(root)
-    queries = [det.start_detection(messages, model, paths), det.start_blocklist(messages, model, paths)]
+    n = spark.sparkContext.defaultParallelism
+    queries = [
+        det.start_detection(messages, model, paths),
+        det.start_blocklist(messages, model, paths, spread_partitions=n),
+    ]
     if with_profile:
-        queries.append(det.start_profile(messages, paths.profile, paths.checkpoint("profile")))
+        queries.append(det.start_profile(messages, paths.profile, paths.checkpoint("profile"), spread_partitions=n))
     await_all(*queries)
     return paths
 
@@ -327,7 +331,11 @@ def traffic_profile_stream(
     prepare(spark)
     root = run_path(spark, "traffic_profile_stream")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
-    await_all(det.start_profile(src, f"{root}/updates", f"{root}/checkpoint"))
+    await_all(
+        det.start_profile(
+            src, f"{root}/updates", f"{root}/checkpoint", spread_partitions=spark.sparkContext.defaultParallelism
+        )
+    )
     return last_emission(read_batches(spark, f"{root}/updates"), PROFILE_KEYS).select(*PROFILE_COLUMNS)
 
 
