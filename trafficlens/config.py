@@ -9,6 +9,7 @@ folder, so a lost executor never loses a result that a later stage needs.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,17 +33,21 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: results must never land on a local disk
-    that an executor loss could take away.
+    On a cluster the setting is required: results must never land on a local
+    disk that an executor loss could take away. A local-mode session (one
+    machine, as in tests) without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running trafficlens jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running trafficlens jobs"
+            )
+        root = tempfile.mkdtemp(prefix="trafficlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

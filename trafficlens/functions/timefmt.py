@@ -37,6 +37,7 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros).cast("bigint") * micros)
 
 
-def time_of_day(ts: Column) -> Column:
-    """``HH:mm:ss`` of ``ts`` in UTC."""
-    return F.date_format(ts, "HH:mm:ss")
+def time_of_day(ts: Column, time_zone: str = "UTC") -> Column:
+    """``HH:mm:ss`` of ``ts`` in ``time_zone`` (UTC by default; the session zone must be UTC)."""
+    local = ts if time_zone == "UTC" else F.from_utc_timestamp(ts, time_zone)
+    return F.date_format(local, "HH:mm:ss")

@@ -17,10 +17,11 @@ from trafficlens.schemas import EVENT_INT_FIELDS, RECORD_FIELDS, record_payload_
 NAN_TOKEN_REGEX = r":\s*-?NaN\s*[,}]"
 
 
-def threat_feed(records: DataFrame) -> DataFrame:
+def threat_feed(records: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """The newest-first feed of live records (key plus decoded record fields).
 
-    rank follows event_time newest first, nulls last, then key.
+    rank follows event_time newest first, nulls last, then key; time_of_day
+    is shown in ``time_zone``.
     """
     feed = records.select(
         "key",
@@ -30,7 +31,7 @@ def threat_feed(records: DataFrame) -> DataFrame:
         attack_class(F.col("attack_type")).alias("attack_class"),
         request_label(F.col("http_method"), F.col("url_path")).alias("request"),
         percent(F.col("ml_score"), 1).alias("confidence"),
-    ).withColumn("time_of_day", time_of_day(F.col("event_time")))
+    ).withColumn("time_of_day", time_of_day(F.col("event_time"), time_zone))
     ranked = global_rank(feed, [F.col("event_time").desc_nulls_last(), F.col("key").asc()])
     return ranked.select(
         "rank", "key", "event_time", "time_of_day", "source_ip", "attack_type", "attack_class", "request", "confidence"

@@ -303,8 +303,10 @@ def store_bad_values(spark: SparkSession, data_dir: str, out_path: str | None =
     return replace_and_read(reports.store_value_problems(writes), path)
 
 
-def threat_feed_view(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The dashboard's newest-first table of live threats."""
+def threat_feed_view(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, time_zone: str = "UTC"
+) -> DataFrame:
+    """The dashboard's newest-first table of live threats (times of day in ``time_zone``)."""
     live = st.with_record_fields(_live_threats(spark, data_dir, as_of))
-    return reports.threat_feed(live)
+    return reports.threat_feed(live, time_zone)
 

@@ -176,19 +176,19 @@ def start_profile(
     watermark_delay: str = "10 seconds",
     name: str = "traffic_profile",
     spread_partitions: int | None = None,
+    console: bool = False,
 ) -> StreamingQuery:
-    """Start the traffic profile query; each batch's changed windows land in ``out_path``."""
+    """Start the traffic profile query; each batch's changed windows land in ``out_path``
+    (or, with ``console``, are printed untruncated to the driver's console)."""
     if spread_partitions:
         messages = messages.repartition(spread_partitions)
     parsed = ev.parse_events(messages, fields=("timestamp", "source_ip", "response_size", "latency_ms"))
     if time_col == "processing_time":
         parsed = parsed.withColumn("processing_time", F.current_timestamp())
     updates = profile_updates(parsed, time_col, watermark_delay)
-    return (
-        updates.writeStream.queryName(name)
-        .outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    writer = updates.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
+    if console:
+        writer = writer.format("console").option("truncate", "false")
+    else:
+        writer = writer.foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

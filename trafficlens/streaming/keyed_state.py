@@ -12,10 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The state function runs in Python workers; shipping this module's code with
+# the function lets it run where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHANGE_SCHEMA = (
     "key string, change_at timestamp, change string, seq bigint, value string, ts timestamp, expires_at timestamp"
 )
