@@ -44,6 +44,7 @@ def test_blocklist_over_time(spark):
 def test_store_entries_keep_nulls(spark):
     import json
 
+    # A made-up flagged event with most fields missing.
     df = spark.createDataFrame(
         [(1, None, "10.0.0.1", None, None, None, None, None, None, None, None, None, 0, 1, 0.7, None, None)],
         "event_id long, timestamp string, source_ip string, destination_ip string, http_method string, url_path string,"

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 
-from reference_parse import FIELDS, parse_instant, parse_payload
+from plain_parse import FIELDS, parse_instant, parse_payload
 from trafficlens.operators import events as ev
 from trafficlens.plans import events as plan_events
 from trafficlens.sources import tables

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from conftest import data_dir
 
-import reference_store as ref
+import plain_store as ref
 from trafficlens.plans import store
 
 AS_OF = dt.datetime(2026, 11, 3, 9, 10)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.plans import detection, events, store, traffic
 from trafficlens.plans.model import saved_model
-from trafficlens.sources.topics import read_landed_messages, read_landed_stream
-from trafficlens.schemas import STORE_WRITE_SCHEMA
+from trafficlens.sources.topics import read_landed_messages
 from trafficlens.streaming import detection as det
 from trafficlens.streaming import jobs
 from trafficlens.streaming.batches import await_all, last_emission, read_batches
@@ -50,6 +49,7 @@ def _messages_table(rows):
 
 
 def test_late_rows_follow_the_watermark(spark, tmp_path):
+    # Made-up events (seconds from base, address, size, latency), one file per micro-batch.
     base = dt.datetime(2024, 1, 1)
     batches = [
         [(0, "a", 100, 10), (4, "a", 300, 30), (5, "a", 500, 20)],
@@ -145,7 +145,6 @@ def test_stream_store_state_equals_compaction(spark, tmp_path):
     expected = store.store_state_compaction(spark, folder, as_of=as_of).where(F.col("key").startswith("threat:"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
-    assert STORE_WRITE_SCHEMA is not None and read_landed_stream is not None
 
 
 @pytest.mark.parametrize("name", ["ingest", "hits"])

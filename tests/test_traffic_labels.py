@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 
-from reference_parse import parse_instant, parse_payload
+from plain_parse import parse_instant, parse_payload
 from trafficlens.operators import labels as lb
 from trafficlens.plans import labels, traffic
 
@@ -133,7 +133,7 @@ def test_rule_golden_cases(spark):
 
 
 def test_large_pattern_lists_use_the_join(spark, monkeypatch):
-    # The join-based matcher must agree with the inline one.
+    # Made-up paths and patterns; the join-based matcher must agree with the inline one.
     df = spark.createDataFrame(
         [(1, "/a?q=UNION ALL SELECT NULL"), (2, "/b"), (3, None), (4, "/x' or 'a'='a")], "event_id long, url_path string"
     ).selectExpr("*", "'GET' as http_method", "200 as response_status", "'ua' as user_agent")
