@@ -69,3 +69,10 @@ def store_entries(flagged_log: DataFrame) -> DataFrame:
         "flagged_at",
         "expires_at",
     )
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The store's table form: per key, the entry applied last in (flagged_at, event_id) order."""
+    order = F.struct("flagged_at", "event_id")
+    latest = entries.groupBy("key").agg(F.max_by(F.struct("event_id", "value", "flagged_at", "expires_at"), order).alias("_e"))
+    return latest.select("key", "_e.*")

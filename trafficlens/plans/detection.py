@@ -90,10 +90,18 @@ def blocked_now_newest_first(
     )
 
 
-def threat_store_records(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Store entries for flagged events: 'threat:' key, JSON record with nulls, expiry."""
+def threat_store_records(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, store_path: str | None = None
+) -> DataFrame:
+    """Store entries for flagged events: 'threat:' key, JSON record with nulls, expiry.
+
+    The entries are also applied to the store's table form (the last entry per
+    key by flagged_at, then event id), which replaces the previous table.
+    """
     flagged = threat_events(spark, data_dir, model_path)
-    return bl.store_entries(bl.threat_log(flagged))
+    entries = bl.store_entries(bl.threat_log(flagged))
+    replace_table(bl.latest_entries(entries), store_path or dataset_path(spark, data_dir, "threat_store"))
+    return entries
 
 
 def event_publish(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -281,7 +281,7 @@ def blocklist_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_audit_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """One audit line per stored threat write, appended to the audit sink."""
+    """One audit line per stored threat write; the lines are appended to a text audit sink."""
     writes = st.threat_writes(_writes(spark, data_dir)).where(F.col("value").isNotNull())
     recs = st.with_record_fields(writes.select("write_id", "written_at", "value"))
     lines = recs.select(
@@ -292,8 +292,9 @@ def block_audit_lines(spark: SparkSession, data_dir: str, out_path: str | None =
         "ml_score",
         reports.audit_line(F.col("source_ip"), F.col("attack_type"), F.col("ml_score")).alias("line"),
     )
-    path = out_path or dataset_path(spark, data_dir, "audit_lines")
-    return replace_and_read(lines, path)
+    path = out_path or dataset_path(spark, data_dir, "audit_log")
+    lines.select("line").write.mode("append").text(path)
+    return lines
 
 
 def store_bad_values(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
