@@ -28,8 +28,12 @@ def _log(spark):
 
 def _live(spark, seconds):
     as_of = F.lit(T0 + dt.timedelta(seconds=seconds)).cast("timestamp")
-    out = bl.live_blocklist(_log(spark), as_of, ["source_ip", "event_id", "flagged_at", "ml_score"])
-    return {(r["source_ip"], r["event_id"]) for r in out.collect()}
+    cols = ["source_ip", "event_id", "flagged_at", "ml_score"]
+    full = {(r["source_ip"], r["event_id"]) for r in bl.live_blocklist(_log(spark), as_of, cols).collect()}
+    # Reading only the last ttl of the log must give the same blocklist.
+    sliced = {(r["source_ip"], r["event_id"]) for r in bl.live_blocklist(_log(spark), as_of, cols, 300).collect()}
+    assert full == sliced
+    return full
 
 
 def test_blocklist_over_time(spark):

@@ -52,9 +52,21 @@ def latest_per_address(log: DataFrame, as_of: Column, columns: list[str]) -> Dat
     return latest.select("source_ip", *[F.col(f"_r.{c}").alias(c) for c in columns if c != "source_ip"])
 
 
-def live_blocklist(log: DataFrame, as_of: Column, columns: list[str]) -> DataFrame:
-    """Addresses blocked at ``as_of``: the latest entry per address, if not yet expired."""
+def live_blocklist(log: DataFrame, as_of: Column, columns: list[str], ttl_seconds: int | None = None) -> DataFrame:
+    """Addresses blocked at ``as_of``: the latest entry per address, if not yet expired.
+
+    With ``ttl_seconds`` (every entry lives exactly that long) only the last
+    ``ttl_seconds`` before ``as_of`` can hold a live entry, and an address
+    whose latest entry is older is not live either, so only that slice of the
+    log is read. When the log has a ``flag_date`` partition column, whole days
+    outside the slice are pruned at the scan.
+    """
     cols = list(dict.fromkeys(["source_ip", *columns, "expires_at"]))
+    if ttl_seconds is not None:
+        start = as_of - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
+        log = log.where(F.col("flagged_at") > start)
+        if "flag_date" in log.columns:
+            log = log.where((F.col("flag_date") >= F.to_date(start)) & (F.col("flag_date") <= F.to_date(as_of)))
     latest = latest_per_address(log, as_of, cols)
     return latest.where(as_of < F.col("expires_at")).select(*columns)
 

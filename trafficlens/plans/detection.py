@@ -58,11 +58,15 @@ def threat_log_backfill(
 
     Rerunning replaces the log. Returns the written log.
     """
+    return _backfilled_log(spark, data_dir, model_path, log_path, ttl_seconds).select(*bl.THREAT_LOG_COLUMNS)
+
+
+def _backfilled_log(spark, data_dir, model_path=None, log_path=None, ttl_seconds=THREAT_TTL_SECONDS) -> DataFrame:
+    """Write the threat log and return it with its ``flag_date`` partition column."""
     path = log_path or dataset_path(spark, data_dir, "threat_log")
     flagged = threat_events(spark, data_dir, model_path)
     log = bl.threat_log(flagged, ttl_seconds).withColumn("flag_date", F.to_date("flagged_at"))
-    written = replace_and_read(log, path, partition_by=["flag_date"])
-    return written.select(*bl.THREAT_LOG_COLUMNS)
+    return replace_and_read(log, path, partition_by=["flag_date"])
 
 
 BLOCKLIST_COLUMNS = ["source_ip", "event_id", "flagged_at", "expires_at", "attack_type", "ml_score"]
@@ -72,8 +76,8 @@ def blocklist_from_events(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, model_path: str | None = None
 ) -> DataFrame:
     """Addresses blocked at ``as_of`` according to the threat log of scored events."""
-    log = threat_log_backfill(spark, data_dir, model_path)
-    return bl.live_blocklist(log, instant(as_of), BLOCKLIST_COLUMNS)
+    log = _backfilled_log(spark, data_dir, model_path)
+    return bl.live_blocklist(log, instant(as_of), BLOCKLIST_COLUMNS, THREAT_TTL_SECONDS)
 
 
 def blocked_now_newest_first(
@@ -81,9 +85,9 @@ def blocked_now_newest_first(
 ) -> DataFrame:
     """Which addresses are blocked at ``as_of``, newest first: raw messages, parsing,
     scoring, the threat log and the live latest record per address, ranked."""
-    log = threat_log_backfill(spark, data_dir, model_path)
+    log = _backfilled_log(spark, data_dir, model_path)
     cols = BLOCKLIST_COLUMNS + ["http_method", "url_path"]
-    live = bl.live_blocklist(log, instant(as_of), cols)
+    live = bl.live_blocklist(log, instant(as_of), cols, THREAT_TTL_SECONDS)
     ranked = global_rank(live, [F.col("flagged_at").desc(), F.col("source_ip").asc()])
     return ranked.select(
         "rank", "source_ip", "event_id", "flagged_at", "expires_at", "attack_type", "http_method", "url_path", "ml_score"
