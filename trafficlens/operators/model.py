@@ -140,7 +140,7 @@ def accuracy_summary(predictions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("test_rows"),
         F.sum(F.when(F.col("prediction") == F.col("label"), 1).otherwise(0)).cast("bigint").alias("correct"),
     )
-    acc = F.col("correct") / F.col("test_rows")
+    acc = F.try_divide(F.col("correct"), F.col("test_rows"))
     return agg.select(
         "test_rows",
         F.coalesce(F.col("correct"), F.lit(0).cast("bigint")).alias("correct"),
