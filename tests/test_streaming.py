@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from trafficlens.plans import detection, events, store, traffic
 from trafficlens.plans.model import saved_model
-from trafficlens.sources.topics import read_landed_messages
+from trafficlens.schemas import STORE_WRITE_SCHEMA
+from trafficlens.sources.topics import read_landed_messages, read_landed_stream
 from trafficlens.streaming import detection as det
 from trafficlens.streaming import jobs
 from trafficlens.streaming.batches import await_all, last_emission, read_batches
@@ -165,3 +166,22 @@ def test_stream_counts_equal_batch(spark, tmp_path, name):
         )
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_keyed_state_change_log_matches_batch(spark, tmp_path):
+    folder = data_dir("odd")
+    table = pq.read_table(f"{folder}/store_writes.parquet")
+    _stage(table, str(tmp_path / "src"), 4, "write_id")
+    src = read_landed_stream(spark, str(tmp_path / "src"), STORE_WRITE_SCHEMA, 1)
+    await_all(jobs.start_store_state(src, str(tmp_path / "out")))
+    changes = read_batches(spark, str(tmp_path / "out/changes"))
+    streamed = changes.select("key", "change_at", "change", F.col("seq").alias("write_id"), "expires_at")
+    batch = store.blocklist_changelog(spark, folder)
+    kept = ["upsert", "delete"]
+    a = streamed.where(F.col("change").isin(kept))
+    b = batch.where(F.col("change").isin(kept))
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
+    # Expiries are emitted once the watermark passes them, so the stream's are a subset.
+    assert streamed.where("change = 'expire'").exceptAll(batch.where("change = 'expire'")).count() == 0
+    assert streamed.where("change = 'expire'").count() > 0

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -31,10 +32,6 @@ STATE_SCHEMA = "ts_us long, seq long, value string, expires_us long, tombstone b
 _US = 1_000_000
 
 
-def _to_us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
 def _ts(us):
     return None if us is None else pd.Timestamp(us * 1000)
 
@@ -49,64 +46,72 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     k = key[0]
-    out = []
-
-    def emit(change_at_us, change, seq, value, ts_us, exp_us):
-        out.append(
-            {
-                "key": k,
-                "change_at": _ts(change_at_us),
-                "change": change,
-                "seq": seq,
-                "value": value,
-                "ts": _ts(ts_us),
-                "expires_at": _ts(exp_us),
-            }
-        )
-
     if state.hasTimedOut:
         ts_us, seq, value, exp_us, tombstone = state.get
+        out = []
         if not tombstone and exp_us is not None:
-            emit(exp_us, "expire", None, None, None, exp_us)
+            out.append(
+                {"key": k, "change_at": _ts(exp_us), "change": "expire", "seq": None, "value": None, "ts": None, "expires_at": _ts(exp_us)}
+            )
         state.remove()
         yield _frame(out)
         return
 
-    cur = state.get if state.exists else None
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["ts", "seq"], kind="stable")
-    for r in rows.itertuples(index=False):
-        ts_us = _to_us(r.ts)
-        seq = int(r.seq)
-        if cur is not None and (ts_us, seq) <= (cur[0], cur[1]):
-            continue
-        live = cur is not None and not cur[4]
-        if live and cur[3] is not None and cur[3] <= ts_us:
-            emit(cur[3], "expire", None, None, None, cur[3])
-            live = False
-        value = None if r.value is None or (isinstance(r.value, float) and pd.isna(r.value)) else r.value
-        if value is None:
-            if live:
-                emit(ts_us, "delete", seq, None, ts_us, None)
-            cur = (ts_us, seq, None, None, True)
-        else:
-            ttl = r.ttl_s
-            exp_us = None if ttl is None or pd.isna(ttl) else ts_us + int(ttl) * _US
-            emit(ts_us, "upsert", seq, value, ts_us, exp_us)
-            cur = (ts_us, seq, value, exp_us, False)
+    ts = rows["ts"].astype("int64") // 1000  # microseconds
+    rows = rows.assign(_ts=ts, _seq=rows["seq"].astype("int64")).sort_values(["_ts", "_seq"], kind="stable")
+    cur = state.get if state.exists else None
     if cur is not None:
-        state.update(cur)
-        watermark_ms = state.getCurrentWatermarkMs()
-        if cur[4] or cur[3] is None:
-            # A tombstone (or an entry that never expires) only needs keeping
-            # until the watermark has passed its own write time.
-            fire_ms = cur[0] // 1000 + 1
-        else:
-            fire_ms = cur[3] // 1000 + (1 if cur[3] % 1000 else 0)
-        if not cur[4] and cur[3] is None:
-            fire_ms = None
-        if fire_ms is not None:
-            state.setTimeoutTimestamp(max(fire_ms, watermark_ms + 1))
+        newer = (rows["_ts"] > cur[0]) | ((rows["_ts"] == cur[0]) & (rows["_seq"] > cur[1]))
+        rows = rows[newer]
+    # A repeat of the same (ts, seq) is not newer than its first copy.
+    rows = rows[~rows.duplicated(["_ts", "_seq"], keep="first")]
+    if rows.empty:
+        yield _frame([])
+        return
+    n = len(rows)
+    t = rows["_ts"].to_numpy()
+    q = rows["_seq"].to_numpy()
+    values = rows["value"].to_numpy(dtype=object)
+    is_delete = pd.isna(rows["value"]).to_numpy()
+    ttl = rows["ttl_s"].to_numpy(dtype="float64")
+    exp = np.where(np.isnan(ttl) | is_delete, np.nan, t + np.nan_to_num(ttl) * _US)
+    # The state each write finds: the previous write of this batch, or the stored state.
+    prev_live = np.empty(n, dtype=bool)
+    prev_exp = np.empty(n, dtype="float64")
+    prev_live[1:] = ~is_delete[:-1]
+    prev_exp[1:] = exp[:-1]
+    if cur is None or cur[4]:
+        prev_live[0], prev_exp[0] = False, np.nan
+    else:
+        prev_live[0], prev_exp[0] = True, (np.nan if cur[3] is None else float(cur[3]))
+    expired_before = prev_live & ~np.isnan(prev_exp) & (prev_exp <= t)
+    live_at = prev_live & (np.isnan(prev_exp) | (t < prev_exp))
+    out = []
+    for i in np.flatnonzero(expired_before):
+        e = int(prev_exp[i])
+        out.append({"key": k, "change_at": _ts(e), "change": "expire", "seq": None, "value": None, "ts": None, "expires_at": _ts(e)})
+    for i in np.flatnonzero(is_delete & live_at):
+        out.append({"key": k, "change_at": _ts(int(t[i])), "change": "delete", "seq": int(q[i]), "value": None, "ts": _ts(int(t[i])), "expires_at": None})
+    for i in np.flatnonzero(~is_delete):
+        e = None if np.isnan(exp[i]) else int(exp[i])
+        out.append(
+            {"key": k, "change_at": _ts(int(t[i])), "change": "upsert", "seq": int(q[i]), "value": values[i], "ts": _ts(int(t[i])), "expires_at": _ts(e)}
+        )
+    last = n - 1
+    last_exp = None if np.isnan(exp[last]) else int(exp[last])
+    cur = (int(t[last]), int(q[last]), None if is_delete[last] else values[last], last_exp, bool(is_delete[last]))
+    state.update(cur)
+    watermark_ms = state.getCurrentWatermarkMs()
+    if cur[4]:
+        # A tombstone is kept until the watermark passes its write time.
+        fire_ms = cur[0] // 1000 + 1
+    elif cur[3] is None:
+        fire_ms = None
+    else:
+        fire_ms = cur[3] // 1000 + (1 if cur[3] % 1000 else 0)
+    if fire_ms is not None:
+        state.setTimeoutTimestamp(max(fire_ms, watermark_ms + 1))
     yield _frame(out)
 
 
