@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def fixed(x: Column, decimals: int) -> Column:
-    """``x`` rounded half-up to ``decimals`` places and written with exactly that many."""
-    return F.format_string(f"%.{decimals}f", F.round(x, decimals))
+    """``x`` rounded half-up to ``decimals`` places and written with exactly that many; null stays null."""
+    return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", F.round(x, decimals)))
 
 
 def percent(x: Column, decimals: int) -> Column:
