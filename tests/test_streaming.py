@@ -185,3 +185,24 @@ def test_keyed_state_change_log_matches_batch(spark, tmp_path):
     # Expiries are emitted once the watermark passes them, so the stream's are a subset.
     assert streamed.where("change = 'expire'").exceptAll(batch.where("change = 'expire'")).count() == 0
     assert streamed.where("change = 'expire'").count() > 0
+
+
+def test_blocklist_follows_the_threat_log(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    model = saved_model(spark, folder)
+    table = pq.read_table(f"{folder}/access_messages.parquet")
+    _stage(table, str(tmp_path / "src"), 3, "event_id")
+    paths = jobs.run_detection(spark, read_landed_messages(spark, str(tmp_path / "src"), 1), model, str(tmp_path / "job"))
+    log = read_batches(spark, paths.threat_log).where(F.col("source_ip").isNotNull() & F.col("flagged_at").isNotNull())
+    changes = read_batches(spark, paths.blocklist)
+    upserts = changes.where("change = 'upsert'")
+    # Every upsert is a flagged event of the log, and the last upsert per address is its newest flagged event.
+    assert upserts.select(F.col("key").alias("source_ip"), F.col("seq").alias("event_id")).exceptAll(
+        log.select("source_ip", "event_id")
+    ).count() == 0
+    order = F.struct("flagged_at", "event_id")
+    newest = log.groupBy("source_ip").agg(F.max_by("event_id", order).alias("event_id"))
+    last = upserts.groupBy(F.col("key").alias("source_ip")).agg(F.max_by("seq", F.struct("ts", "seq")).alias("event_id"))
+    assert newest.count() == last.count()
+    assert newest.exceptAll(last).count() == 0
+    assert changes.where("change = 'expire'").count() > 0

@@ -8,8 +8,9 @@ checkpoint:
   batch id), one audit line per flagged event goes to the audit sink, and the
   batch's message and threat counts go to the batch summary. All three writes
   replace the batch's own folder, so a replayed batch leaves one copy.
-* blocklist: flagged events keyed by source address in streaming state with a
-  300 s time-to-live, emitted as a change log.
+* blocklist: follows the threat log and keeps the flagged events keyed by
+  source address in streaming state with a 300 s time-to-live, emitted as a
+  change log (messages are parsed and scored once, by the detection query).
 * profile: per address, mean size and largest latency in sliding windows
   under an event-time watermark, in update mode.
 """
@@ -19,8 +20,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.config import THREAT_TTL_SECONDS
@@ -36,6 +38,27 @@ from trafficlens.streaming.batches import write_batch
 from trafficlens.streaming.keyed_state import latest_with_ttl
 
 
+# Columns of the threat log as written by the detection query, partition columns last.
+THREAT_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        *[
+            T.StructField(f, T.IntegerType() if f in ("response_status", "response_size", "latency_ms") else T.StringType())
+            for f in ("timestamp", "source_ip", "destination_ip", "http_method", "url_path", "user_agent",
+                      "response_status", "response_size", "latency_ms", "attack_type")
+        ],
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("is_error", T.IntegerType()),
+        T.StructField("is_threat", T.IntegerType()),
+        T.StructField("ml_score", T.DoubleType()),
+        T.StructField("flagged_at", T.TimestampType()),
+        T.StructField("expires_at", T.TimestampType()),
+        T.StructField("flag_date", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class DetectionPaths:
     """Where the detection job writes; all below one shared folder."""
@@ -118,39 +141,51 @@ def start_detection(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def flagged_writes(scored: DataFrame, ttl_seconds: int = THREAT_TTL_SECONDS) -> DataFrame:
-    """Flagged events with an address and a time, as keyed writes for the blocklist state."""
+def flagged_writes(log: DataFrame) -> DataFrame:
+    """Threat-log rows with an address and a time, as keyed writes for the blocklist state."""
     record = to_json_keep_nulls(F.struct(*[F.col(f) for f in RECORD_FIELDS]))
-    return scored.where(
-        F.col("source_ip").isNotNull() & F.col("event_time").isNotNull() & (F.col("is_threat") == 1)
-    ).select(
+    ttl = (F.unix_seconds(F.col("expires_at")) - F.unix_seconds(F.col("flagged_at"))).cast("int")
+    return log.where(F.col("source_ip").isNotNull() & F.col("flagged_at").isNotNull()).select(
         F.col("source_ip").alias("key"),
-        F.col("event_time").alias("ts"),
+        F.col("flagged_at").alias("ts"),
         F.col("event_id").alias("seq"),
         record.alias("value"),
-        F.lit(ttl_seconds).alias("ttl_s"),
+        ttl.alias("ttl_s"),
+    )
+
+
+def threat_log_stream(spark: SparkSession, paths: DetectionPaths) -> DataFrame:
+    """The detection job's threat log folder, read as a stream of flagged events.
+
+    A replayed detection batch rewrites its own folder; the rewritten files
+    are read again, which the keyed state ignores (a write is applied only if
+    it is newer than the state), and files replaced before they were read are
+    skipped.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(paths.threat_log)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return (
+        spark.readStream.schema(THREAT_LOG_SCHEMA)
+        .option("ignoreMissingFiles", "true")
+        .option("basePath", paths.threat_log)
+        .parquet(paths.threat_log)
     )
 
 
 def start_blocklist(
-    messages: DataFrame,
-    model: PipelineModel,
+    spark: SparkSession,
     paths: DetectionPaths,
     trigger: dict | None = None,
     watermark_delay: str = "15 minutes",
-    ttl_seconds: int = THREAT_TTL_SECONDS,
     name: str = "blocklist_state",
-    spread_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the blocklist query: latest flagged record per address with a TTL, as a change log.
+    """Start the blocklist query: the latest flagged record per address with its TTL, as a change log.
 
-    ``spread_partitions`` round-robins the messages before parsing, for
-    sources that deliver few partitions (a Kafka topic with many partitions
-    needs none).
+    It follows the threat log that the detection query writes, so each
+    message is parsed and scored once, by the detection query.
     """
-    if spread_partitions:
-        messages = messages.repartition(spread_partitions)
-    changes = latest_with_ttl(flagged_writes(scored_stream(messages, model), ttl_seconds), watermark_delay)
+    changes = latest_with_ttl(flagged_writes(threat_log_stream(spark, paths)), watermark_delay)
     return (
         changes.writeStream.queryName(name)
         .foreachBatch(lambda df, batch_id: write_batch(df, paths.blocklist, batch_id))

@@ -251,13 +251,13 @@ def run_detection(
     """Run detection and blocklist (and optionally the profile) over one message stream until drained."""
     paths = det.DetectionPaths(root)
     n = spark.sparkContext.defaultParallelism
-    queries = [
-        det.start_detection(messages, model, paths),
-        det.start_blocklist(messages, model, paths, spread_partitions=n),
-    ]
+    queries = [det.start_detection(messages, model, paths)]
     if with_profile:
         queries.append(det.start_profile(messages, paths.profile, paths.checkpoint("profile"), spread_partitions=n))
     await_all(*queries)
+    # The blocklist follows the threat log; with a drain-and-stop trigger it
+    # runs once the log is complete.
+    await_all(det.start_blocklist(spark, paths))
     return paths
 
 
