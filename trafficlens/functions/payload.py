@@ -43,8 +43,8 @@ def parsed_fields(text: Column, schema: T.StructType) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one JSON object (NaN values accepted, as the parser accepts them)."""
+    return F.coalesce(F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull(), F.lit(False))
 
 
 def corrupt_reason(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions.formatting import fixed, or_none, percent
-from trafficlens.functions.payload import parsed_fields
+from trafficlens.functions.payload import CORRUPT_FIELD, parsed_fields
 from trafficlens.functions.rules import attack_class, request_label
 from trafficlens.functions.timefmt import parse_iso_instant, time_of_day
 from trafficlens.operators.sequence import global_rank
@@ -66,9 +66,12 @@ def store_value_problems(writes: DataFrame) -> DataFrame:
         *base, *[F.col(f).alias(f"t_{f}") for f in RECORD_FIELDS]
     )
     both = typed.select(*typed.columns, parsed_fields(F.col("value"), text_schema)).select(
-        *typed.columns, *[F.col(f).alias(f"s_{f}") for f in RECORD_FIELDS]
+        *typed.columns, *[F.col(f).alias(f"s_{f}") for f in (*RECORD_FIELDS, CORRUPT_FIELD)]
+    )
+    # Field names as written; a map parse accepts NaN, which strict JSON readers reject.
+    checked = both.withColumn(
+        "_keys", F.map_keys(F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType())))
     )
-    checked = both.withColumn("_keys", F.json_object_keys(F.col("value")))
     # A bare NaN token as any field's value (a quoted "NaN" is text, not NaN).
     has_nan = F.col("value").rlike(NAN_TOKEN_REGEX)
     float_int = F.lit(False)
@@ -78,7 +81,7 @@ def store_value_problems(writes: DataFrame) -> DataFrame:
         float_int = float_int | F.coalesce(number.isNotNull() & ~F.isnan(number) & text.rlike("[.eE]"), F.lit(False))
     missing = F.size(F.array_except(F.array(*[F.lit(f) for f in RECORD_FIELDS]), F.col("_keys"))) > 0
     problem = (
-        F.when(F.col("_keys").isNull(), F.lit("not_json"))
+        F.when(F.col(f"s_{CORRUPT_FIELD}").isNotNull() | F.col("_keys").isNull(), F.lit("not_json"))
         .when(has_nan, F.lit("nan"))
         .when(float_int, F.lit("float_int"))
         .when(missing, F.lit("missing_field"))

@@ -160,6 +160,61 @@ FROM w, horizon WHERE value IS NOT NULL AND expires_at IS NOT NULL AND expires_a
   AND (next_id IS NULL OR next_written_at >= expires_at)
 """
 
+# SQL: the periods a threat key stays live, refreshes before expiry merged.
+BLOCK_EPISODES_SQL = """
+WITH w AS (
+  SELECT key, value, write_id, written_at,
+         written_at + ttl_s * INTERVAL 1 SECOND AS expires_at,
+         lag(value IS NULL) OVER k AS prev_is_delete,
+         lag(written_at + ttl_s * INTERVAL 1 SECOND) OVER k AS prev_expires_at,
+         lag(write_id) OVER k AS prev_id,
+         lead(value IS NULL) OVER k AS next_is_delete,
+         lead(written_at) OVER k AS next_written_at,
+         lead(write_id) OVER k AS next_id
+  FROM store_writes WHERE starts_with(key, 'threat:')
+  WINDOW k AS (PARTITION BY key ORDER BY written_at, write_id)
+), puts AS (
+  SELECT *,
+         CASE WHEN prev_id IS NOT NULL AND NOT prev_is_delete
+                   AND (prev_expires_at IS NULL OR written_at <= prev_expires_at) THEN 0 ELSE 1 END AS starts,
+         CASE WHEN next_id IS NOT NULL AND next_is_delete
+                   AND (expires_at IS NULL OR next_written_at < expires_at) THEN next_written_at
+              ELSE expires_at END AS ends
+  FROM w WHERE value IS NOT NULL
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY key ORDER BY written_at, write_id ROWS UNBOUNDED PRECEDING) AS episode
+  FROM puts
+)
+SELECT key, timezone('UTC', min(written_at)) AS started_at,
+       timezone('UTC', (array_agg(ends ORDER BY written_at DESC, write_id DESC))[1]) AS ended_at,
+       count(*)::BIGINT AS writes, arg_max(write_id, (written_at, write_id)) AS last_write_id
+FROM numbered GROUP BY key, episode
+"""
+
+# SQL: threat-store values that readers cannot decode fully, with the first problem found.
+STORE_BAD_VALUES_SQL = """
+WITH t AS (
+  SELECT write_id, key, written_at, value, CASE WHEN json_valid(value) THEN value END AS j0
+  FROM store_writes WHERE starts_with(key, 'threat:') AND value IS NOT NULL
+), o AS (
+  SELECT *, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM t
+), checked AS (
+  SELECT write_id, key, written_at,
+    CASE
+      WHEN j IS NULL THEN 'not_json'
+      WHEN regexp_matches(value, ':\\s*-?NaN\\s*[,}]') THEN 'nan'
+      WHEN list_bool_or([json_type(j, '$.' || f) = 'DOUBLE' FOR f IN ['response_status', 'response_size', 'latency_ms']])
+        THEN 'float_int'
+      WHEN NOT list_has_all(json_keys(j), ['timestamp', 'source_ip', 'destination_ip', 'http_method', 'url_path',
+        'user_agent', 'response_status', 'response_size', 'latency_ms', 'attack_type', 'is_error', 'is_threat', 'ml_score'])
+        THEN 'missing_field'
+      WHEN json_type(j, '$.source_ip') = 'NULL' THEN 'null_ip'
+    END AS problem
+  FROM o
+)
+SELECT write_id, key, timezone('UTC', written_at) AS written_at, problem FROM checked WHERE problem IS NOT NULL
+"""
+
 RECORD_OUTPUT = tuple(RECORD_FIELDS)
 
 
