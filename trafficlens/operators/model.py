@@ -156,3 +156,38 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+# A forest this size or smaller can be written out as one expression.
+MAX_EXPRESSION_NODES = 20_000
+
+
+def forest_expression_sql(nodes: list[dict]) -> str:
+    """The forest's class-1 probability as one SQL expression over the feature columns.
+
+    ``nodes`` are the rows of the node table (tree_id, node_id, is_leaf,
+    feature, threshold, left_child, right_child, prediction). Each tree is a
+    nested CASE (``feature <= threshold`` goes left; null and NaN go right, as
+    the forest sends them); the trees' leaf shares are averaged. The text is
+    plain SQL, so other engines can score with the same forest.
+    """
+    if len(nodes) > MAX_EXPRESSION_NODES:
+        raise ValueError("forest too large to write as one expression")
+    trees: dict[int, dict[int, dict]] = {}
+    for n in nodes:
+        trees.setdefault(n["tree_id"], {})[n["node_id"]] = n
+
+    def number(x: float) -> str:
+        # Exponent notation reads as a double (not a decimal) in Spark SQL and elsewhere.
+        return "%.17e" % float(x)
+
+    def node_sql(tree: dict[int, dict], node_id: int) -> str:
+        n = tree[node_id]
+        if n["is_leaf"]:
+            return number(n["prediction"])
+        left = node_sql(tree, n["left_child"])
+        right = node_sql(tree, n["right_child"])
+        return f"CASE WHEN {n['feature']} <= {number(n['threshold'])} THEN {left} ELSE {right} END"
+
+    parts = [node_sql(trees[t], 0) for t in sorted(trees)]
+    return f"(({' + '.join(parts)}) / {number(len(parts))})"

@@ -205,6 +205,20 @@ def forest_nodes(spark: SparkSession, model_path: str, max_depth: int = mdl.MAX_
     )
 
 
+def forest_sql(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
+    """The saved forest's class-1 probability as one SQL expression over
+    response_size, latency_ms and is_error, for scoring in any SQL engine.
+
+    The node table is read through a size check (100 trees of depth 3 have at
+    most 1,500 nodes).
+    """
+    prepare(spark)
+    path = model_path or default_model_path(spark, data_dir)
+    saved_model(spark, data_dir, path)
+    nodes = forest_nodes(spark, path).limit(mdl.MAX_EXPRESSION_NODES + 1).collect()
+    return mdl.forest_expression_sql([r.asDict() for r in nodes])
+
+
 def model_tree_export(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved forest as a table of tree nodes."""
     prepare(spark)
