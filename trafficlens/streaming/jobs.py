@@ -33,6 +33,27 @@ from trafficlens.streaming.keyed_state import CHANGE_SCHEMA, latest_with_ttl
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# DuckDB SQL statements of what the streaming jobs hold once their input is drained.
+
+# SQL: events per non-empty 5 s bucket of arrival time.
+STREAM_INGEST_RATE_SQL = """
+SELECT make_timestamp((epoch_us(broker_ts) // 5000000) * 5000000) AS bucket_start, count(*)::BIGINT AS events
+FROM access_messages GROUP BY 1
+"""
+
+# SQL: the threat keys live at the table's last write time, from each key's newest write.
+STREAM_BLOCKLIST_STATE_SQL = """
+WITH horizon AS (SELECT max(written_at) AS h FROM store_writes),
+latest AS (
+  SELECT key, value, write_id, written_at, written_at + ttl_s * INTERVAL 1 SECOND AS expires_at, ttl_s,
+         row_number() OVER (PARTITION BY key ORDER BY written_at DESC, write_id DESC) AS rn
+  FROM store_writes WHERE starts_with(key, 'threat:')
+)
+SELECT key, value, write_id, timezone('UTC', written_at) AS written_at, timezone('UTC', expires_at) AS expires_at
+FROM latest, horizon
+WHERE rn = 1 AND value IS NOT NULL AND (ttl_s IS NULL OR horizon.h < expires_at)
+"""
+
 
 def _stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_landed_stream(spark, path, schema, max_files_per_trigger)
