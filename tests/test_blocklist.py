@@ -59,3 +59,15 @@ def test_store_entries_keep_nulls(spark):
     assert row["key"] == "threat:10.0.0.1"
     rec = json.loads(row["value"])
     assert len(rec) == 13 and rec["destination_ip"] is None and rec["ml_score"] == 0.7
+
+
+def test_feed_from_events_matches_blocklist(spark):
+    from conftest import data_dir
+
+    from trafficlens.plans import detection
+
+    folder = data_dir("sf0.01")
+    feed = detection.threat_feed_from_events(spark, folder).orderBy("rank").collect()
+    blocked = detection.blocked_now_newest_first(spark, folder).orderBy("rank").collect()
+    assert [(r["rank"], r["source_ip"], r["event_id"]) for r in feed] == [(r["rank"], r["source_ip"], r["event_id"]) for r in blocked]
+    assert all(r["confidence"].endswith("%") and r["time_of_day"] == r["event_time"].strftime("%H:%M:%S") for r in feed)

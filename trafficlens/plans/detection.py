@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.config import DEFAULT_AS_OF, THREAT_TTL_SECONDS
+from trafficlens.functions.formatting import percent
 from trafficlens.functions.payload import to_json_keep_nulls
+from trafficlens.functions.rules import attack_class, request_label
+from trafficlens.functions.timefmt import time_of_day
 from trafficlens.operators import blocklist as bl
 from trafficlens.operators import events as ev
 from trafficlens.operators import model as mdl
@@ -119,3 +122,28 @@ def event_publish(spark: SparkSession, data_dir: str, out_path: str | None = Non
     path = out_path or dataset_path(spark, data_dir, "published")
     replace_table(published.select(F.col("event_id").cast("string").alias("key"), "value"), path)
     return spark.read.parquet(path).select(F.col("key").cast("bigint").alias("event_id"), "value")
+
+
+def threat_feed_from_events(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, time_zone: str = "UTC", model_path: str | None = None
+) -> DataFrame:
+    """The dashboard feed built from the event-based blocklist instead of the store:
+    newest flagged event first (ties by address), time of day, address, attack
+    type and class, request and confidence."""
+    log = _backfilled_log(spark, data_dir, model_path)
+    cols = BLOCKLIST_COLUMNS + ["http_method", "url_path"]
+    live = bl.live_blocklist(log, instant(as_of), cols, THREAT_TTL_SECONDS)
+    feed = live.select(
+        "source_ip",
+        "event_id",
+        F.col("flagged_at").alias("event_time"),
+        time_of_day(F.col("flagged_at"), time_zone).alias("time_of_day"),
+        "attack_type",
+        attack_class(F.col("attack_type")).alias("attack_class"),
+        request_label(F.col("http_method"), F.col("url_path")).alias("request"),
+        percent(F.col("ml_score"), 1).alias("confidence"),
+    )
+    ranked = global_rank(feed, [F.col("event_time").desc(), F.col("source_ip").asc()])
+    return ranked.select(
+        "rank", "source_ip", "event_id", "event_time", "time_of_day", "attack_type", "attack_class", "request", "confidence"
+    )
