@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.config import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -29,6 +31,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     )
     # Positions must not change between the count and the numbering below,
     # so the ordered rows are materialised once in the shared checkpoint folder.
+    checkpoint_root(spark)
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_rank_id"), _POSITION_BITS)
     pos = F.col("_rank_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
