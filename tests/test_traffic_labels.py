@@ -132,16 +132,15 @@ def test_rule_golden_cases(spark):
     assert got == {1: "SQLi", 2: "SQLi", 3: "Brute Force", 4: "Normal", 5: "DDoS", 6: "Normal", 7: "Normal", 8: "Normal"}
 
 
-def test_large_pattern_lists_use_the_join(spark, monkeypatch):
-    # Made-up paths and patterns; the join-based matcher must agree with the inline one.
+def test_any_number_of_patterns(spark):
+    # Made-up paths and patterns, more than a thousand of them.
     df = spark.createDataFrame(
         [(1, "/a?q=UNION ALL SELECT NULL"), (2, "/b"), (3, None), (4, "/x' or 'a'='a")], "event_id long, url_path string"
     ).selectExpr("*", "'GET' as http_method", "200 as response_status", "'ua' as user_agent")
-    sigs = spark.createDataFrame([(1, "UNION ALL SELECT NULL"), (2, "' or 'a'='a"), (3, "zzz")], "sig_id int, pattern string")
-    inline = {r["event_id"]: r["rule_label"] for r in lb.with_rule_label(df, sigs).collect()}
-    monkeypatch.setattr(lb, "INLINE_PATTERN_LIMIT", 1)
-    joined = {r["event_id"]: r["rule_label"] for r in lb.with_rule_label(df, sigs).collect()}
-    assert inline == joined == {1: "SQLi", 2: "Normal", 3: "Normal", 4: "SQLi"}
+    patterns = ["UNION ALL SELECT NULL", "' or 'a'='a", None, "", *(f"zzz{i}" for i in range(1000))]
+    sigs = spark.createDataFrame(list(enumerate(patterns)), "sig_id int, pattern string")
+    found = {r["event_id"]: r["rule_label"] for r in lb.with_rule_label(df, sigs).collect()}
+    assert found == {1: "SQLi", 2: "Normal", 3: "Normal", 4: "SQLi"}
 
 
 def test_label_agreement_shares(spark):

@@ -14,6 +14,18 @@ def decode_utf8(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
+def has_text(text: Column) -> Column:
+    """Whether there is anything but white space; false for null."""
+    return F.coalesce(F.btrim(text, F.lit(" \t\r\n")) != "", F.lit(False))
+
+
+def _parse_whole(text: Column, schema: T.DataType) -> Column:
+    """Parse ``text`` as the value of a wrapper object whose last field, ``end``, is missed if anything follows it."""
+    fields = [T.StructField("v", schema), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT_FIELD, T.StringType())]
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
+    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), T.StructType(fields), options)
+
+
 def parse_json_object(text: Column, schema: T.StructType) -> Column:
     """Parse ``text`` as one JSON object with ``schema``.
 
@@ -21,15 +33,18 @@ def parse_json_object(text: Column, schema: T.StructType) -> Column:
     missing ones are null. A field of the wrong type (text or a fraction for an
     integer, a number beyond 32 bits) becomes null while the other fields are
     still parsed, and the struct's ``_corrupt_record`` holds the raw text. Text
-    that is not a JSON object leaves every field null and is marked the same
-    way. Empty text and null give a null struct.
+    that is not one JSON object, such as one with more text after it or with
+    single quotes, is marked the same way, with every field null. Empty text and
+    null give null fields.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    return F.from_json(
-        text,
-        with_corrupt,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
+
+    def fields(p: Column) -> Column:
+        whole = p["end"].isNotNull() & p["v"].isNotNull()
+        found = [F.when(whole, p["v"][f.name]).alias(f.name) for f in schema.fields]
+        corrupt = F.when(has_text(text) & ~(whole & p[CORRUPT_FIELD].isNull()), text)
+        return F.struct(*found, corrupt.alias(CORRUPT_FIELD))
+
+    return F.element_at(F.transform(F.array(_parse_whole(text, schema)), fields), 1)
 
 
 def parsed_fields(text: Column, schema: T.StructType) -> Column:
@@ -44,7 +59,8 @@ def parsed_fields(text: Column, schema: T.StructType) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object (NaN values accepted, as the parser accepts them)."""
-    return F.coalesce(F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull(), F.lit(False))
+    parsed = F.array(_parse_whole(text, T.MapType(T.StringType(), T.StringType())))
+    return F.coalesce(F.exists(parsed, lambda p: p["end"].isNotNull() & p["v"].isNotNull()), F.lit(False))
 
 
 def corrupt_reason(text: Column) -> Column:

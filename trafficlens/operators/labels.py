@@ -10,68 +10,18 @@ from trafficlens.functions.rules import ATTACK_RULE_LABELS, NORMAL, alt_attack_l
 from trafficlens.functions.timefmt import bucket_start, parse_iso_instant
 from trafficlens.schemas import alt_payload_schema
 
-# Pattern lists up to this size become one inline expression inside the scan's
-# code-generated stage; longer lists are matched with a distributed join.
-INLINE_PATTERN_LIMIT = 1000
-# Distinct pattern lengths the join method accepts (it explodes one substring per length).
-MAX_PATTERN_LENGTHS = 10_000
 
-
-def load_patterns(signatures: DataFrame, limit: int = INLINE_PATTERN_LIMIT) -> list[str] | None:
-    """The distinct non-empty injection patterns, or None when there are more than ``limit``.
-
-    The list is read through a size-checked ``limit(limit + 1)``, so an
-    unexpectedly large table is never pulled whole into the driver.
-    """
-    rows = (
-        signatures.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
-        .select("pattern")
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
+def load_patterns(signatures: DataFrame) -> list[str]:
+    """The distinct non-empty injection patterns: a list that people keep, which doesn't grow with the traffic."""
+    rows = signatures.where(F.col("pattern") != "").select("pattern").distinct().collect()
     return sorted(r["pattern"] for r in rows)
 
 
-def _inline_match(col: Column, patterns: list[str]) -> Column:
+def contains_any(text: Column, patterns: list[str]) -> Column:
+    """Whether ``text`` holds one of the patterns, literally; null for a null text."""
     if not patterns:
         return F.lit(False)
-    cond = col.contains(patterns[0])
-    for p in patterns[1:]:
-        cond = cond | col.contains(p)
-    return cond
-
-
-def _paths_with_pattern(events: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Distinct url_path values containing a pattern, found by joining substrings to patterns.
-
-    Each distinct path emits its substrings of every pattern length; an
-    equi-join with the patterns keeps the paths that contain one. Nothing is
-    broadcast, so the pattern list may be any size.
-    """
-    pats = signatures.where(F.col("pattern").isNotNull() & (F.col("pattern") != "")).select("pattern").distinct()
-    lengths = [
-        r["l"] for r in pats.select(F.length("pattern").alias("l")).distinct().limit(MAX_PATTERN_LENGTHS + 1).collect()
-    ]
-    if len(lengths) > MAX_PATTERN_LENGTHS:
-        raise ValueError("too many distinct pattern lengths for substring matching")
-    paths = events.where(F.col("url_path").isNotNull()).select("url_path").distinct()
-    subs = (
-        paths.select("url_path", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
-        .where(F.length("url_path") >= F.col("_len"))
-        .select(
-            "url_path",
-            F.explode(
-                F.transform(
-                    F.sequence(F.lit(1), F.length("url_path") - F.col("_len") + 1),
-                    lambda i: F.substring(F.col("url_path"), i, F.col("_len")),
-                )
-            ).alias("_sub"),
-        )
-    )
-    return subs.join(pats, subs["_sub"] == pats["pattern"], "left_semi").select("url_path").distinct()
+    return F.exists(F.array(*map(F.lit, patterns)), lambda pattern: text.contains(pattern))
 
 
 def with_rule_label(events: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -81,19 +31,11 @@ def with_rule_label(events: DataFrame, signatures: DataFrame) -> DataFrame:
     (literal, case-sensitive); Brute Force for a POST to '/login' with 401;
     DDoS for a GET of '/'. Tests are exact and a null field fails its test.
     """
-    patterns = load_patterns(signatures)
-    if patterns is not None:
-        sqli = _inline_match(F.col("url_path"), patterns)
-        labelled = events
-    else:
-        hits = _paths_with_pattern(events, signatures).withColumn("_sqli_path", F.lit(True))
-        labelled = events.join(hits, "url_path", "left")
-        sqli = F.col("_sqli_path")
-    labelled = labelled.withColumn(
+    sqli = contains_any(F.col("url_path"), load_patterns(signatures))
+    return events.withColumn(
         "rule_label",
         rule_label(F.col("http_method"), F.col("url_path"), F.col("response_status"), F.col("user_agent"), sqli),
     )
-    return labelled.drop("_sqli_path") if patterns is None else labelled
 
 
 def with_min_hits(labelled: DataFrame, min_hits: int = 20, bucket_seconds: int = 60) -> DataFrame:

@@ -158,10 +158,6 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-# A forest this size or smaller can be written out as one expression.
-MAX_EXPRESSION_NODES = 20_000
-
-
 def forest_expression_sql(nodes: list[dict]) -> str:
     """The forest's class-1 probability as one SQL expression over the feature columns.
 
@@ -171,8 +167,6 @@ def forest_expression_sql(nodes: list[dict]) -> str:
     the forest sends them); the trees' leaf shares are averaged. The text is
     plain SQL, so other engines can score with the same forest.
     """
-    if len(nodes) > MAX_EXPRESSION_NODES:
-        raise ValueError("forest too large to write as one expression")
     trees: dict[int, dict[int, dict]] = {}
     for n in nodes:
         trees.setdefault(n["tree_id"], {})[n["node_id"]] = n

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ def instant(value: str) -> Column:
 
 def dataset_tag(data_dir: str) -> str:
     """A short stable name for a data folder, used to keep per-dataset results apart."""
-    path = os.path.abspath(data_dir)
+    path = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
     digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
     leaf = os.path.basename(path.rstrip("/")) or "data"
     return f"{leaf}-{digest}"
@@ -29,11 +30,22 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return work_path(spark, dataset_tag(data_dir), *parts)
 
 
+def version_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new folder for one run's result, so that it never replaces a table that is still being read."""
+    return dataset_path(spark, data_dir, name, uuid.uuid4().hex)
+
+
 def prepare(spark: SparkSession) -> None:
     """Session settings every job relies on."""
     ensure_utc(spark)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Adds the columns of a one-row table to every row of ``df`` (broadcast, no shuffle of ``df``)."""
     left = df.withColumn("_one", F.lit(1))

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from trafficlens.config import DEFAULT_AS_OF, THREAT_TTL_SECONDS
 from trafficlens.functions.formatting import percent
-from trafficlens.functions.payload import to_json_keep_nulls
+from trafficlens.functions.payload import has_text, to_json_keep_nulls
 from trafficlens.functions.rules import attack_class, request_label
 from trafficlens.functions.timefmt import time_of_day
 from trafficlens.operators import blocklist as bl
 from trafficlens.operators import events as ev
 from trafficlens.operators import model as mdl
 from trafficlens.operators.sequence import global_rank
-from trafficlens.plans.common import dataset_path, instant, prepare
+from trafficlens.plans.common import instant, prepare, version_path
 from trafficlens.plans.model import saved_model
-from trafficlens.schemas import EVENT_FIELDS
+from trafficlens.schemas import EVENT_FIELDS, THREAT_LOG_SCHEMA
 from trafficlens.sources import tables
 from trafficlens.sources.sinks import replace_and_read, replace_table
 
@@ -59,38 +59,53 @@ def threat_log_backfill(
 ) -> DataFrame:
     """Score the whole history in one job and write the threat log, partitioned by date.
 
-    Rerunning replaces the log. Returns the written log.
+    The log gets a folder of its own, or ``log_path``, replacing what is there. Returns the written log.
     """
-    return _backfilled_log(spark, data_dir, model_path, log_path, ttl_seconds).select(*bl.THREAT_LOG_COLUMNS)
-
-
-def _backfilled_log(spark, data_dir, model_path=None, log_path=None, ttl_seconds=THREAT_TTL_SECONDS) -> DataFrame:
-    """Write the threat log and return it with its ``flag_date`` partition column."""
-    path = log_path or dataset_path(spark, data_dir, "threat_log")
     flagged = threat_events(spark, data_dir, model_path)
     log = bl.threat_log(flagged, ttl_seconds).withColumn("flag_date", F.to_date("flagged_at"))
-    return replace_and_read(log, path, partition_by=["flag_date"])
+    path = log_path or version_path(spark, data_dir, "threat_log")
+    return replace_and_read(log, path, partition_by=["flag_date"]).select(*bl.THREAT_LOG_COLUMNS)
 
 
 BLOCKLIST_COLUMNS = ["source_ip", "event_id", "flagged_at", "expires_at", "attack_type", "ml_score"]
 
 
+def _live(spark, data_dir, as_of, columns, model_path=None, log_path=None) -> DataFrame:
+    """Addresses blocked at ``as_of``: read from the threat log at ``log_path``, which the backfill or the
+    streaming job wrote, or else from the events of the last 300 s, which are scored without writing anything."""
+    prepare(spark)
+    if log_path:
+        log = spark.read.schema(THREAT_LOG_SCHEMA).parquet(log_path)
+    else:
+        parsed = ev.parse_events(tables.access_messages(spark, data_dir))
+        start = instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(THREAT_TTL_SECONDS))
+        recent = parsed.where((F.col("event_time") > start) & (F.col("event_time") <= instant(as_of)))
+        scored = mdl.score_events(saved_model(spark, data_dir, model_path), ev.with_features(recent))
+        log = bl.threat_log(scored.where(F.col("is_threat") == 1))
+    return bl.live_blocklist(log, instant(as_of), columns, THREAT_TTL_SECONDS)
+
+
 def blocklist_from_events(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    model_path: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Addresses blocked at ``as_of`` according to the threat log of scored events."""
-    log = _backfilled_log(spark, data_dir, model_path)
-    return bl.live_blocklist(log, instant(as_of), BLOCKLIST_COLUMNS, THREAT_TTL_SECONDS)
+    """Addresses blocked at ``as_of`` according to the scored events, or to an existing threat log."""
+    return _live(spark, data_dir, as_of, BLOCKLIST_COLUMNS, model_path, log_path)
 
 
 def blocked_now_newest_first(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    model_path: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Which addresses are blocked at ``as_of``, newest first: raw messages, parsing,
-    scoring, the threat log and the live latest record per address, ranked."""
-    log = _backfilled_log(spark, data_dir, model_path)
-    cols = BLOCKLIST_COLUMNS + ["http_method", "url_path"]
-    live = bl.live_blocklist(log, instant(as_of), cols, THREAT_TTL_SECONDS)
+    """Which addresses are blocked at ``as_of``, newest first: the latest flagged event per address,
+    from raw messages (or from an existing threat log), ranked."""
+    live = _live(spark, data_dir, as_of, BLOCKLIST_COLUMNS + ["http_method", "url_path"], model_path, log_path)
     ranked = global_rank(live, [F.col("flagged_at").desc(), F.col("source_ip").asc()])
     return ranked.select(
         "rank", "source_ip", "event_id", "flagged_at", "expires_at", "attack_type", "http_method", "url_path", "ml_score"
@@ -103,36 +118,38 @@ def threat_store_records(
     """Store entries for flagged events: 'threat:' key, JSON record with nulls, expiry.
 
     The entries are also applied to the store's table form (the last entry per
-    key by flagged_at, then event id), which replaces the previous table.
+    key by flagged_at, then event id) at ``store_path``. Events are scored once:
+    both come from the entries as written.
     """
     flagged = threat_events(spark, data_dir, model_path)
-    entries = bl.store_entries(bl.threat_log(flagged))
-    replace_table(bl.latest_entries(entries), store_path or dataset_path(spark, data_dir, "threat_store"))
+    entries = replace_and_read(bl.store_entries(bl.threat_log(flagged)), version_path(spark, data_dir, "store_entries"))
+    replace_table(bl.latest_entries(entries), store_path or version_path(spark, data_dir, "threat_store"))
     return entries
 
 
 def event_publish(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish each cleanly parsed event as one JSON message (all ten fields, nulls kept)
-    to a message folder, keyed by event id, and return the published messages."""
+    to a message folder, and return the published messages."""
     prepare(spark)
     parsed = ev.parse_events(tables.access_messages(spark, data_dir), keep_payload=True)
-    published = parsed.where(~F.col("is_corrupt") & (F.trim(F.col("payload")) != "")).select(
+    published = parsed.where(~F.col("is_corrupt") & has_text(F.col("payload"))).select(
         "event_id", to_json_keep_nulls(F.struct(*[F.col(f) for f in EVENT_FIELDS])).alias("value")
     )
-    path = out_path or dataset_path(spark, data_dir, "published")
-    replace_table(published.select(F.col("event_id").cast("string").alias("key"), "value"), path)
-    return spark.read.parquet(path).select(F.col("key").cast("bigint").alias("event_id"), "value")
+    return replace_and_read(published, out_path or version_path(spark, data_dir, "published"))
 
 
 def threat_feed_from_events(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, time_zone: str = "UTC", model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    time_zone: str = "UTC",
+    model_path: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
     """The dashboard feed built from the event-based blocklist instead of the store:
     newest flagged event first (ties by address), time of day, address, attack
     type and class, request and confidence."""
-    log = _backfilled_log(spark, data_dir, model_path)
-    cols = BLOCKLIST_COLUMNS + ["http_method", "url_path"]
-    live = bl.live_blocklist(log, instant(as_of), cols, THREAT_TTL_SECONDS)
+    live = _live(spark, data_dir, as_of, BLOCKLIST_COLUMNS + ["http_method", "url_path"], model_path, log_path)
     feed = live.select(
         "source_ip",
         "event_id",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.payload import corrupt_reason
 from trafficlens.operators import events as ev
-from trafficlens.plans.common import dataset_path, prepare
+from trafficlens.plans.common import prepare, version_path
 from trafficlens.sources import tables
-from trafficlens.sources.sinks import replace_table
+from trafficlens.sources.sinks import replace_and_read
 
 PARSED_COLUMNS = (
     "event_id",
@@ -37,15 +37,15 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.parse_events(tables.access_messages(spark, data_dir)).select(*PARSED_COLUMNS)
 
 
-def land_typed_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+def land_typed_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every landed message once and write the typed events table and, beside it,
     the quarantine of corrupt payloads, in one pass over the input.
 
     Both land in one Parquet table partitioned by ``part`` ('typed' or
-    'quarantine'); a corrupt message appears in both parts. Returns the path.
+    'quarantine'); a corrupt message appears in both parts. Returns the written table.
     """
     prepare(spark)
-    out = out_dir or dataset_path(spark, data_dir, "events")
+    out = out_dir or version_path(spark, data_dir, "events")
     parsed = ev.parse_events(tables.access_messages(spark, data_dir), keep_payload=True)
     parts = F.when(F.col("is_corrupt"), F.array(F.lit("typed"), F.lit("quarantine"))).otherwise(F.array(F.lit("typed")))
     rows = parsed.withColumn("part", F.explode(parts))
@@ -53,24 +53,21 @@ def land_typed_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = rows.withColumn("payload", F.when(quarantine, F.col("payload"))).withColumn(
         "reason", F.when(quarantine, corrupt_reason(F.col("payload")))
     )
-    replace_table(rows.select(*PARSED_COLUMNS, "payload", "reason", "part"), out, partition_by=["part"])
-    return out
+    return replace_and_read(rows.select(*PARSED_COLUMNS, "payload", "reason", "part"), out, partition_by=["part"])
 
 
 def parse_access_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every message into the ten typed fields, write the typed events table and
     the quarantine of corrupt payloads beside it, and return the typed table."""
-    out = land_typed_events(spark, data_dir, out_dir)
-    return spark.read.parquet(out).where(F.col("part") == "typed").select(*PARSED_COLUMNS)
+    landed = land_typed_events(spark, data_dir, out_dir)
+    return landed.where(F.col("part") == "typed").select(*PARSED_COLUMNS)
 
 
 def malformed_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The corrupt messages with their text and reason, as written to the quarantine."""
-    out = land_typed_events(spark, data_dir, out_dir)
-    return (
-        spark.read.parquet(out)
-        .where(F.col("part") == "quarantine")
-        .select("event_id", "topic_partition", "topic_offset", "payload", "reason")
+    landed = land_typed_events(spark, data_dir, out_dir)
+    return landed.where(F.col("part") == "quarantine").select(
+        "event_id", "topic_partition", "topic_offset", "payload", "reason"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.formatting import percent
 from trafficlens.operators import events as ev
 from trafficlens.operators import model as mdl
-from trafficlens.plans.common import attach_one_row, dataset_path, prepare
+from trafficlens.plans.common import attach_one_row, dataset_path, path_exists, prepare, version_path
 from trafficlens.schemas import FEATURES as FEATURE_ORDER
 from trafficlens.sources import tables
 
@@ -97,17 +97,17 @@ def model_training(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The model saved by ``model_training``; trains and saves it first if there is none."""
+    """The model saved by ``model_training``; trains and saves it first if there is none.
+
+    A model that is there but can't be loaded raises the error and stays as it is.
+    """
     path = model_path or default_model_path(spark, data_dir)
     if path in _LOADED:
         return _LOADED[path]
-    try:
-        model = mdl.load_model(path)
-    except Exception:
+    if not path_exists(spark, path):
         model_training(spark, data_dir, path).collect()
-        model = mdl.load_model(path)
-    _LOADED[path] = model
-    return model
+    _LOADED[path] = mdl.load_model(path)
+    return _LOADED[path]
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     with its node count, depth and leaf count, read from the fitted model's own node table."""
     prepare(spark)
     model = fit_on_train_rows(spark, data_dir)
-    path = dataset_path(spark, data_dir, "forest_fit")
+    path = version_path(spark, data_dir, "forest_fit")
     mdl.save_model(model, path)
     nodes = forest_nodes(spark, path)
     return nodes.groupBy("tree_id").agg(
@@ -141,7 +141,7 @@ def model_accuracy(spark: SparkSession, data_dir: str, model_path: str | None =
 def model_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Save the fitted forest, load it back, and score every event with both."""
     prepare(spark)
-    path = model_path or dataset_path(spark, data_dir, "round_trip_model")
+    path = model_path or version_path(spark, data_dir, "round_trip_model")
     fitted = fit_on_train_rows(spark, data_dir)
     mdl.save_model(fitted, path)
     loaded = mdl.load_model(path)
@@ -161,15 +161,17 @@ def model_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     )
 
 
-def forest_nodes(spark: SparkSession, model_path: str, max_depth: int = mdl.MAX_DEPTH) -> DataFrame:
+def forest_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """The saved forest's nodes: one row per node with its split or leaf prediction.
 
     Read from the model's own Parquet node table, so the export is exact and
     nothing walks the trees in the driver. A split sends a row left when
     ``feature <= threshold``; ``prediction`` is the class-1 share of the
     (bootstrap-weighted) training rows in the node. Node ids are pre-order, so
-    each tree's root is node 0 and depth follows the child links.
+    each tree's root is node 0 and depth follows the child links, as deep as
+    the model was allowed to grow.
     """
+    max_depth = mdl.load_model(model_path).stages[-1].getMaxDepth()
     data = spark.read.parquet(f"{model_path}/stages/1_*/data")
     n = data.select("treeID", "nodeData.*")
     stats = F.col("impurityStats")
@@ -209,13 +211,12 @@ def forest_sql(spark: SparkSession, data_dir: str, model_path: str | None = None
     """The saved forest's class-1 probability as one SQL expression over
     response_size, latency_ms and is_error, for scoring in any SQL engine.
 
-    The node table is read through a size check (100 trees of depth 3 have at
-    most 1,500 nodes).
+    The whole node table goes into the text: 100 trees of depth 3 have at most 1,500 nodes.
     """
     prepare(spark)
     path = model_path or default_model_path(spark, data_dir)
     saved_model(spark, data_dir, path)
-    nodes = forest_nodes(spark, path).limit(mdl.MAX_EXPRESSION_NODES + 1).collect()
+    nodes = forest_nodes(spark, path).collect()
     return mdl.forest_expression_sql([r.asDict() for r in nodes])
 
 

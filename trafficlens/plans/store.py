@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.config import DEFAULT_AS_OF, DEFAULT_LOG_END, DEFAULT_LOG_START
 from trafficlens.operators import reports
 from trafficlens.operators import store as st
-from trafficlens.plans.common import attach_one_row, dataset_path, instant, prepare
+from trafficlens.plans.common import attach_one_row, dataset_path, instant, prepare, version_path
 from trafficlens.schemas import RECORD_FIELDS
 from trafficlens.sources import tables
 from trafficlens.sources.sinks import replace_and_read
@@ -227,9 +227,9 @@ def store_state_compaction(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None
 ) -> DataFrame:
     """The store's state at ``as_of``: one row per live key (any prefix), written as a
-    table that replaces the previous state."""
+    table of its own (or to ``out_path``, replacing what is there)."""
     state = st.live_state(_writes(spark, data_dir), instant(as_of))
-    path = out_path or dataset_path(spark, data_dir, "store_state")
+    path = out_path or version_path(spark, data_dir, "store_state")
     return replace_and_read(state, path)
 
 
@@ -355,7 +355,7 @@ def block_audit_lines(spark: SparkSession, data_dir: str, out_path: str | None =
 def store_bad_values(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Threat-store values readers cannot decode fully, written to a quarantine table."""
     writes = st.threat_writes(_writes(spark, data_dir)).where(F.col("value").isNotNull())
-    path = out_path or dataset_path(spark, data_dir, "store_bad_values")
+    path = out_path or version_path(spark, data_dir, "store_bad_values")
     return replace_and_read(reports.store_value_problems(writes), path)
 
 

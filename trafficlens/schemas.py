@@ -59,6 +59,23 @@ STORE_WRITE_SCHEMA = T.StructType(
 )
 
 
+# Columns of the threat log; only the streaming job's log has batch_id.
+THREAT_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        *[T.StructField(f, T.IntegerType() if f in EVENT_INT_FIELDS else T.StringType()) for f in EVENT_FIELDS],
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("is_error", T.IntegerType()),
+        T.StructField("is_threat", T.IntegerType()),
+        T.StructField("ml_score", T.DoubleType()),
+        T.StructField("flagged_at", T.TimestampType()),
+        T.StructField("expires_at", T.TimestampType()),
+        T.StructField("flag_date", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def event_payload_schema(fields=EVENT_FIELDS) -> T.StructType:
     """Schema of the access-event JSON payload, restricted to ``fields``."""
     return T.StructType(

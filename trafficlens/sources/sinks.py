@@ -1,40 +1,19 @@
-"""Writers: replaceable tables, partitioned logs and message folders."""
+"""Writers of tables that jobs leave behind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
 
 
 def replace_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table (lineage cut at the write)."""
-    replace_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
-
-
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
+    """Write ``df`` to ``path`` and return the written table (lineage cut at the write).
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (idempotent for a replayed batch)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    The table is read with the schema it was written with, so an empty one can be read too.
+    """
+    replace_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from trafficlens.config import table_path
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A landed file with one row group is scanned by one task whatever its size;
-    a round-robin spread lets the parse run on every core. Large inputs
-    already scan as many partitions and pass through unchanged (no shuffle).
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+#: Session setting: deal the messages of each input out to this many partitions before parsing. Off by default; it
+#: helps where few large files without row groups would keep most cores idle, and costs a shuffle of the raw input.
+INPUT_PARTITIONS = "spark.trafficlens.inputPartitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session setting ``INPUT_PARTITIONS`` asks for, or as it is."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -13,25 +15,27 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     Rows land in ``root/[<partitions>/]batch_id=<id>``; with ``partition_by``
     (for example a date) only the partitions this batch touches are replaced.
     """
+    if not partition_by:
+        df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        return
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    cols = [*(partition_by or []), "batch_id"]
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(root)
-    )
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by, "batch_id").parquet(root)
 
 
-def read_batches(spark: SparkSession, root: str, schema_ddl: str | None = None) -> DataFrame:
-    """All batches written below ``root`` (with their ``batch_id`` column)."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """All batches written below ``root`` (with their ``batch_id`` column).
+
+    With a schema, a folder that no batch has written to yet is an empty table; every other error is raised.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        df = spark.read.parquet(root)
-        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    except Exception:
-        if schema_ddl is None:
+        df = reader.parquet(root)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema_ddl)
+        df = spark.createDataFrame([], schema)
+    return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def last_emission(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,29 +46,17 @@ def last_emission(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for queries started with an ``availableNow`` trigger.
+    """Wait until all these queries have ended; if one fails, stop the others at once and raise its error.
 
-    If one fails, the others are stopped and the failure is raised.
+    Other queries of the session are left alone.
     """
     try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(0.2)  # raises the query's error
         for q in queries:
             q.awaitTermination()
-            err = q.exception()
-            if err is not None:
-                raise RuntimeError(f"streaming query {q.name} failed: {err}")
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-
-
-def stop_all_on_first_failure(spark: SparkSession) -> None:
-    """Block until any active query ends; then stop the others, so one failure stops the job."""
-    try:
-        spark.streams.awaitAnyTermination()
-    finally:
-        for q in spark.streams.active:
-            q.stop()
-
-
-

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.config import THREAT_TTL_SECONDS
@@ -32,33 +31,12 @@ from trafficlens.operators import events as ev
 from trafficlens.operators import model as mdl
 from trafficlens.operators import reports
 from trafficlens.operators import traffic as tr
-from trafficlens.schemas import RECORD_FIELDS
+from trafficlens.schemas import RECORD_FIELDS, THREAT_LOG_SCHEMA
 from trafficlens.sources.tables import spread
 from trafficlens.streaming.batches import write_batch
 from trafficlens.streaming.keyed_state import latest_with_ttl
 
 
-# Columns of the threat log as written by the detection query, partition columns last.
-THREAT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        *[
-            T.StructField(f, T.IntegerType() if f in ("response_status", "response_size", "latency_ms") else T.StringType())
-            for f in ("timestamp", "source_ip", "destination_ip", "http_method", "url_path", "user_agent",
-                      "response_status", "response_size", "latency_ms", "attack_type")
-        ],
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("is_error", T.IntegerType()),
-        T.StructField("is_threat", T.IntegerType()),
-        T.StructField("ml_score", T.DoubleType()),
-        T.StructField("flagged_at", T.TimestampType()),
-        T.StructField("expires_at", T.TimestampType()),
-        T.StructField("flag_date", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class DetectionPaths:
     """Where the detection job writes; all below one shared folder."""
@@ -96,8 +74,6 @@ def scored_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
 
 def _detection_batch(model: PipelineModel, paths: DetectionPaths, ttl_seconds: int):
     def process(messages: DataFrame, batch_id: int) -> None:
-        # Each micro-batch is a static DataFrame: a batch that arrives in
-        # fewer partitions than there are cores is spread before parsing.
         batch = scored_stream(spread(messages), model).persist()
         try:
             summary = batch.agg(
@@ -210,13 +186,10 @@ def start_profile(
     time_col: str = "event_time",
     watermark_delay: str = "10 seconds",
     name: str = "traffic_profile",
-    spread_partitions: int | None = None,
     console: bool = False,
 ) -> StreamingQuery:
     """Start the traffic profile query; each batch's changed windows land in ``out_path``
     (or, with ``console``, are printed untruncated to the driver's console)."""
-    if spread_partitions:
-        messages = messages.repartition(spread_partitions)
     parsed = ev.parse_events(messages, fields=("timestamp", "source_ip", "response_size", "latency_ms"))
     if time_col == "processing_time":
         parsed = parsed.withColumn("processing_time", F.current_timestamp())

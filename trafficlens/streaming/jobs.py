@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.config import run_path, table_path
-from trafficlens.functions.payload import to_json_keep_nulls
+from trafficlens.functions.payload import has_text, to_json_keep_nulls
 from trafficlens.functions.rules import ATTACK_RULE_LABELS, is_threat_key
 from trafficlens.functions.timefmt import bucket_start
 from trafficlens.operators import events as ev
@@ -24,7 +24,7 @@ from trafficlens.plans.common import attach_one_row, prepare
 from trafficlens.plans.events import PARSED_COLUMNS
 from trafficlens.plans.labels import ALT_COLUMNS
 from trafficlens.plans.model import saved_model
-from trafficlens.schemas import ALT_MESSAGE_SCHEMA, EVENT_FIELDS, STORE_WRITE_SCHEMA
+from trafficlens.schemas import ALT_MESSAGE_SCHEMA, EVENT_FIELDS, STORE_WRITE_SCHEMA, THREAT_LOG_SCHEMA
 from trafficlens.sources import tables
 from trafficlens.sources.topics import read_landed_messages, read_landed_stream
 from trafficlens.streaming import detection as det
@@ -126,7 +126,7 @@ def stream_alt_normalise(
 
 def publishable(parsed_with_payload: DataFrame) -> DataFrame:
     """(event_id, value): one JSON message per cleanly parsed object, all ten fields, nulls kept."""
-    return parsed_with_payload.where(~F.col("is_corrupt") & (F.trim(F.col("payload")) != "")).select(
+    return parsed_with_payload.where(~F.col("is_corrupt") & (has_text(F.col("payload")))).select(
         "event_id", to_json_keep_nulls(F.struct(*[F.col(f) for f in EVENT_FIELDS])).alias("value")
     )
 
@@ -271,10 +271,9 @@ def run_detection(
 ) -> det.DetectionPaths:
     """Run detection and blocklist (and optionally the profile) over one message stream until drained."""
     paths = det.DetectionPaths(root)
-    n = spark.sparkContext.defaultParallelism
     queries = [det.start_detection(messages, model, paths)]
     if with_profile:
-        queries.append(det.start_profile(messages, paths.profile, paths.checkpoint("profile"), spread_partitions=n))
+        queries.append(det.start_profile(messages, paths.profile, paths.checkpoint("profile")))
     await_all(*queries)
     # The blocklist follows the threat log; with a drain-and-stop trigger it
     # runs once the log is complete.
@@ -282,6 +281,19 @@ def run_detection(
     return paths
 
 
+def run_analytics(spark: SparkSession, messages: DataFrame, model: PipelineModel, root: str, trigger: dict) -> None:
+    """Run detection, blocklist and profile over a message stream until one of them fails, which stops the others.
+
+    Results and checkpoints land below ``root``; started again with the same ``root``, the job goes on where it was.
+    """
+    paths = det.DetectionPaths(root)
+    await_all(
+        det.start_detection(messages, model, paths, trigger),
+        det.start_blocklist(spark, paths, trigger),
+        det.start_profile(messages, paths.profile, paths.checkpoint("profile"), trigger),
+    )
+
+
 def _detection_source(spark, data_dir, source_path, max_files_per_trigger):
     return read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
 
@@ -303,7 +315,7 @@ def threat_detection_stream(
     model = saved_model(spark, data_dir, model_path)
     root = run_path(spark, "threat_detection_stream")
     paths = run_detection(spark, _detection_source(spark, data_dir, source_path, max_files_per_trigger), model, root)
-    return read_batches(spark, paths.threat_log).select(*THREAT_LOG_COLUMNS)
+    return read_batches(spark, paths.threat_log, THREAT_LOG_SCHEMA).select(*THREAT_LOG_COLUMNS)
 
 
 def batch_summary(
@@ -353,9 +365,7 @@ def traffic_profile_stream(
     root = run_path(spark, "traffic_profile_stream")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
     await_all(
-        det.start_profile(
-            src, f"{root}/updates", f"{root}/checkpoint", spread_partitions=spark.sparkContext.defaultParallelism
-        )
+        det.start_profile(src, f"{root}/updates", f"{root}/checkpoint")
     )
     return last_emission(read_batches(spark, f"{root}/updates"), PROFILE_KEYS).select(*PROFILE_COLUMNS)
 
