@@ -83,9 +83,10 @@ def likeness(left: list[str], right: list[str]) -> np.ndarray:
 def with_next(documents: DataFrame) -> DataFrame:
     """Lay documents out so that each is followed by the one with the next smaller id, the last by the first.
 
-    Takes doc_id (unique, not null) and text. Adds ``range`` and ``guest``: partitions are sorted by range, guests last, and
+    Takes doc_id (unique; rows without it are left out) and text. Adds ``range`` and ``guest``: partitions are sorted by range, guests last, and
     id; a guest only follows the last document of a range and has its own row elsewhere. Texts are shuffled once.
     """
+    documents = documents.where("doc_id IS NOT NULL")
     low, high, rows = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     width = (float(high) - float(low)) / min(RANGES - 1, rows // 1000 + 1) + 1 if rows else 1.0
     documents = documents.select("doc_id", "text", F.floor((F.col("doc_id").cast("double") - float(low or 0)) / width).alias("range"))

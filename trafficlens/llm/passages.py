@@ -143,6 +143,7 @@ def repeated_strings(documents: DataFrame, runs: DataFrame) -> DataFrame:
 
 def repeats(documents: DataFrame) -> DataFrame:
     """For each document with repeats the runs of starts of ``LENGTH``-byte strings that an earlier one also has."""
+    documents = documents.where("doc_id IS NOT NULL")  # without an id there is no earlier or later
     found = stored(repeated_phrases(parse(documents)))
     strings = stored(repeated_strings(documents, found.where(F.col("run") % 2 == 0)))
     return found.where(F.col("run") % 2 == 1).unionByName(strings).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))

@@ -56,7 +56,7 @@ URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page by the URL rules, else by its host's standing in the link graph."""
-    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    rules = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in URL_RULES))))
     return urls.judge(read(spark, data_dir, "pages", "page_id", "url", "html"), rules)
 
 
