@@ -92,3 +92,26 @@ def test_a_failing_query_stops_the_others_at_once(spark, tmp_path):
         await_all(endless, failing)
     assert time.time() - started < 60 and not endless.isActive and other.isActive
     other.stop()
+
+
+def test_one_row_for_each_event(spark):
+    import pyarrow.parquet as pq
+    from plain_parse import parse_payload
+
+    from trafficlens.plans import events
+
+    groups = {}
+    for m in pq.read_table(f"{data_dir('odd')}/access_messages.parquet").to_pylist():
+        if m["value"] and m["value"].strip() and not parse_payload(m["value"])[1]:
+            groups.setdefault(m["value"], []).append((m["broker_ts"], m["event_id"]))
+    expected = {min(g)[1]: len({i for _, i in g}) for g in groups.values()}
+    rows = events.deduplicated_events(spark, data_dir("odd")).collect()
+    assert {r["event_id"]: r["deliveries"] for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_flagged_events_fall_as_the_threshold_rises(spark, model_path):
+    rows = detection.threshold_tuning(spark, data_dir("sf0.01"), model_path).orderBy("rule_label", "threshold_pct").collect()
+    assert all(a["flagged"] >= b["flagged"] for a, b in zip(rows, rows[1:]) if a["rule_label"] == b["rule_label"])
+    at_half = [r for r in rows if r["threshold_pct"] == 50]
+    assert len(rows) == 19 * len(at_half)
+    assert sum(r["flagged"] for r in at_half) == detection.threat_events(spark, data_dir("sf0.01"), model_path).count()

@@ -13,6 +13,7 @@ from trafficlens.functions.timefmt import time_of_day
 from trafficlens.operators import blocklist as bl
 from trafficlens.operators import events as ev
 from trafficlens.operators import model as mdl
+from trafficlens.operators.labels import with_rule_label
 from trafficlens.operators.sequence import global_rank
 from trafficlens.plans.common import instant, prepare, version_path
 from trafficlens.plans.model import saved_model
@@ -164,3 +165,14 @@ def threat_feed_from_events(
     return ranked.select(
         "rank", "source_ip", "event_id", "event_time", "time_of_day", "attack_type", "attack_class", "request", "confidence"
     )
+
+
+def threshold_tuning(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """For each rule label and threshold from 5 to 95 %, how many events the model would flag."""
+    scored = with_rule_label(scored_events(spark, data_dir, model_path), tables.sqli_signatures(spark, data_dir))
+    flagged = F.array(
+        *(F.struct(F.lit(t).alias("threshold_pct"), F.count_if(F.col("ml_score") > t / 100).alias("flagged")) for t in range(5, 100, 5))
+    )
+    counts = scored.groupBy("rule_label").agg(F.count("*").alias("events"), flagged.alias("at"))
+    rows = counts.select("rule_label", "events", F.inline("at"))
+    return rows.select("rule_label", "threshold_pct", "events", "flagged", (F.col("flagged") / F.col("events")).alias("flagged_share"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.functions.payload import corrupt_reason
+from trafficlens.functions.payload import corrupt_reason, has_text
 from trafficlens.operators import events as ev
 from trafficlens.plans.common import prepare, version_path
+from trafficlens.schemas import EVENT_FIELDS
 from trafficlens.sources import tables
 from trafficlens.sources.sinks import replace_and_read
 
@@ -85,3 +86,19 @@ def event_time_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     parsed = ev.parse_events(tables.access_messages(spark, data_dir), fields=("timestamp",))
     return ev.event_time_normalised(parsed)
+
+
+def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per access event, however often its message was delivered or landed.
+
+    Messages with the same bytes are deliveries of one event; the first one gives event_id and broker_ts.
+    Corrupt and empty payloads are left out.
+    """
+    prepare(spark)
+    first = F.min(F.struct("broker_ts", "event_id")).alias("first")
+    messages = tables.access_messages(spark, data_dir).where(F.col("value").isNotNull())
+    unique = messages.groupBy("value").agg(first, F.count_distinct("event_id").alias("deliveries"))
+    meta = ("event_id", "broker_ts", "deliveries")
+    parsed = ev.parse_events(unique.select("first.*", "value", "deliveries"), meta=meta, keep_payload=True)
+    clean = parsed.where(~F.col("is_corrupt") & has_text(F.col("payload")))
+    return clean.select("event_id", "broker_ts", *EVENT_FIELDS, "event_time", "deliveries")
