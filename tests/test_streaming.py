@@ -206,3 +206,48 @@ def test_blocklist_follows_the_threat_log(spark, tmp_path):
     assert newest.count() == last.count()
     assert newest.exceptAll(last).count() == 0
     assert changes.where("change = 'expire'").count() > 0
+
+
+def test_writes_of_any_lateness_are_applied(spark, tmp_path):
+    # Made-up writes: (id, key, value, minutes from base, ttl), one file per micro-batch.
+    base = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    batches = [
+        [(1, "threat:a", "new", 0, 300)],
+        [(2, "threat:b", "newest", 70, None)],
+        [(3, "threat:b", "newest", 71, None)],
+        [(4, "threat:late", "kept", 1, None), (5, "threat:a", "older than the expired one", -1, None)],
+    ]
+    names = ["write_id", "key", "value", "written_at", "ttl_s"]
+    types = [pa.int64(), pa.string(), pa.string(), pa.timestamp("us", tz="UTC"), pa.int32()]
+    rows = [(i, k, v, base + dt.timedelta(minutes=m), ttl) for batch in batches for i, k, v, m, ttl in batch]
+    table = pa.table({n: pa.array([r[c] for r in rows], t) for c, (n, t) in enumerate(zip(names, types))})
+    (tmp_path / "src").mkdir()
+    start = 0
+    for number, batch in enumerate(batches):
+        path = str(tmp_path / "src" / f"{number}.parquet")
+        pq.write_table(table.slice(start, len(batch)), path)
+        os.utime(path, (1_700_000_000 + number,) * 2)
+        start += len(batch)
+    pq.write_table(table, str(tmp_path / "store_writes.parquet"))
+    live = jobs.stream_blocklist_state(spark, str(tmp_path), source_path=str(tmp_path / "src"), max_files_per_trigger=1)
+    assert {(r["key"], r["write_id"]) for r in live.collect()} == {("threat:b", 3), ("threat:late", 4)}
+
+
+def test_late_events_are_counted_one_by_one(spark, tmp_path):
+    # Made-up events at seconds from base, one file per micro-batch; a window of an event at 0 ends at 5.
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    batches = [[0, 100], [0] * 3, [0] * 10 + [84, 85, 300], [120], [285, 289, 290, None]]
+    rows = [
+        (i, json.dumps({"timestamp": second and (base + dt.timedelta(seconds=second)).isoformat() if second != 0 else base.isoformat(), "source_ip": "10.0.0.1"}).encode())
+        for i, second in enumerate(s for batch in batches for s in batch)
+    ]
+    (tmp_path / "src").mkdir()
+    start = 0
+    for number, batch in enumerate(batches):
+        path = str(tmp_path / "src" / f"{number}.parquet")
+        pq.write_table(_messages_table(rows[start : start + len(batch)]), path)
+        os.utime(path, (1_700_000_000 + number,) * 2)
+        start += len(batch)
+    counts = jobs.late_event_drops(spark, str(tmp_path), source_path=str(tmp_path / "src"), max_files_per_trigger=1)
+    # The watermark is 90 from the third batch on and 290 for the fifth.
+    assert sorted(tuple(r) for r in counts.collect()) == [(0, 2, 0), (1, 3, 0), (2, 13, 12), (3, 1, 0), (4, 4, 2)]

@@ -73,7 +73,8 @@ def store_value_problems(writes: DataFrame) -> DataFrame:
         "_keys", F.map_keys(F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType())))
     )
     # A bare NaN token as any field's value (a quoted "NaN" is text, not NaN).
-    has_nan = F.col("value").rlike(NAN_TOKEN_REGEX)
+    bare = F.regexp_replace(F.regexp_replace("value", r"(?s)\\.", ""), '"[^"]*"', '""')
+    has_nan = bare.rlike(NAN_TOKEN_REGEX)
     float_int = F.lit(False)
     for f in EVENT_INT_FIELDS:
         text = F.col(f"s_{f}")

@@ -202,7 +202,7 @@ WITH t AS (
   SELECT write_id, key, written_at,
     CASE
       WHEN j IS NULL THEN 'not_json'
-      WHEN regexp_matches(value, ':\\s*-?NaN\\s*[,}]') THEN 'nan'
+      WHEN regexp_matches(regexp_replace(regexp_replace(value, '\\\\.', '', 'gs'), '"[^"]*"', '""', 'g'), ':\\s*-?NaN\\s*[,}]') THEN 'nan'
       WHEN list_bool_or([json_type(j, '$.' || f) = 'DOUBLE' FOR f IN ['response_status', 'response_size', 'latency_ms']])
         THEN 'float_int'
       WHEN NOT list_has_all(json_keys(j), ['timestamp', 'source_ip', 'destination_ip', 'http_method', 'url_path',

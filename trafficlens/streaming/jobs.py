@@ -381,26 +381,44 @@ def processing_time_profile_stream(
     return last_emission(read_batches(spark, f"{root}/updates"), PROFILE_KEYS).select(*PROFILE_COLUMNS)
 
 
+LATE_COUNTS = "input_rows bigint, dropped_events bigint, newest_us bigint"
+
+
+def start_late_counts(
+    messages: DataFrame, out_root: str, trigger: dict | None = None, delay_seconds: int = 10, slide_seconds: int = 5
+) -> StreamingQuery:
+    """Count, per micro-batch, the events that an event-time profile leaves out of at least one of their windows.
+
+    A window is closed to batch n once its end is at or before the watermark after batch n - 2: the newest event time
+    up to then less the delay. Each batch stores its counts and the newest time so far, so a restart goes on from there.
+    """
+    counts = f"{out_root}/counts"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        reader = batch.sparkSession.read.schema(LATE_COUNTS)
+        before, last = (reader.parquet(f"{counts}/batch_id={n}").first().newest_us if n >= 0 else None for n in (batch_id - 2, batch_id - 1))
+        time = F.unix_micros("event_time")
+        slide = slide_seconds * 1_000_000
+        first_end = (F.floor(time / slide) + 1) * slide
+        closed = F.lit(None if before is None else before - delay_seconds * 1_000_000).cast("bigint")
+        events = ev.parse_events(batch, fields=("timestamp",))
+        summary = events.agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(first_end <= closed).alias("dropped_events"),
+            F.greatest(F.max(time), F.lit(last).cast("bigint")).alias("newest_us"),
+        )
+        write_batch(summary, counts, batch_id)
+
+    return _start(messages, "late_counts", process, f"{out_root}/checkpoint", trigger)
+
+
 def late_event_drops(
     spark: SparkSession, data_dir: str, source_path: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Rows the event-time profile drops as too late (10 s watermark), per micro-batch.
-
-    Read from the query's own progress reports (one small record per batch).
-    """
+    """Messages read, and events too late for some window of the traffic profile, for every micro-batch."""
     prepare(spark)
     root = run_path(spark, "late_event_drops")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
-    q = det.start_profile(src, f"{root}/updates", f"{root}/checkpoint")
-    await_all(q)
-    rows = []
-    for p in q.recentProgress:
-        ops = p.get("stateOperators") or [] if isinstance(p, dict) else p.stateOperators
-        dropped = sum(int((o.get("numRowsDroppedByWatermark", 0) if isinstance(o, dict) else o.numRowsDroppedByWatermark) or 0) for o in ops)
-        num_input = int((p.get("numInputRows") if isinstance(p, dict) else p.numInputRows) or 0)
-        batch = int(p.get("batchId") if isinstance(p, dict) else p.batchId)
-        rows.append((batch, num_input, dropped))
-    return spark.createDataFrame(rows, "batch_id bigint, input_rows bigint, dropped_rows bigint")
-
-
-
+    await_all(start_late_counts(src, root))
+    counts = read_batches(spark, f"{root}/counts", LATE_COUNTS + ", batch_id bigint")
+    return counts.select("batch_id", "input_rows", "dropped_events")

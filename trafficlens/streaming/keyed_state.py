@@ -2,7 +2,9 @@
 
 Input rows are writes ``(key, ts, seq, value, ttl_s)``: a null value deletes
 the key. A write replaces the state only when its ``(ts, seq)`` is greater
-than the state's, so rows arriving out of order change nothing. The operator
+than the state's, so rows arriving out of order change nothing, and no write
+is too late to be applied. What remains of an expired or deleted key is the
+time and number of its last write, so state grows with the number of keys. The operator
 emits a change log: an 'upsert' per applied write, a 'delete' when a delete
 finds the key live, and an 'expire' once the event-time watermark passes an
 upsert's expiry (``ts + ttl_s``) with no newer write before it.
@@ -18,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # The state function runs in Python workers; shipping this module's code with
@@ -44,6 +47,15 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([r[c] for r in rows], dtype=object) for c in _COLUMNS})
 
 
+def _wake_at_expiry(state: GroupState, expires_us: int | None) -> None:
+    """Set the timer to the first whole millisecond at or after the expiry, or to the next batch if that has passed.
+
+    Every call for a key clears its timer, so each one ends with this.
+    """
+    if expires_us is not None:
+        state.setTimeoutTimestamp(max(-(-expires_us // 1000), state.getCurrentWatermarkMs() + 1))
+
+
 def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     k = key[0]
     if state.hasTimedOut:
@@ -53,11 +65,11 @@ def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
             out.append(
                 {"key": k, "change_at": _ts(exp_us), "change": "expire", "seq": None, "value": None, "ts": None, "expires_at": _ts(exp_us)}
             )
-        state.remove()
+        state.update((ts_us, seq, None, None, True))
         yield _frame(out)
         return
 
-    rows = pd.concat(list(batches), ignore_index=True)
+    rows = pd.concat([b[b["clock"].isna()] for b in batches], ignore_index=True)
     ts = rows["ts"].astype("int64") // 1000  # microseconds
     rows = rows.assign(_ts=ts, _seq=rows["seq"].astype("int64")).sort_values(["_ts", "_seq"], kind="stable")
     cur = state.get if state.exists else None
@@ -67,6 +79,8 @@ def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     # A repeat of the same (ts, seq) is not newer than its first copy.
     rows = rows[~rows.duplicated(["_ts", "_seq"], keep="first")]
     if rows.empty:
+        if cur is not None:
+            _wake_at_expiry(state, cur[3])
         yield _frame([])
         return
     n = len(rows)
@@ -102,27 +116,22 @@ def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     last_exp = None if np.isnan(exp[last]) else int(exp[last])
     cur = (int(t[last]), int(q[last]), None if is_delete[last] else values[last], last_exp, bool(is_delete[last]))
     state.update(cur)
-    watermark_ms = state.getCurrentWatermarkMs()
-    if cur[4]:
-        # A tombstone is kept until the watermark passes its write time.
-        fire_ms = cur[0] // 1000 + 1
-    elif cur[3] is None:
-        fire_ms = None
-    else:
-        fire_ms = cur[3] // 1000 + (1 if cur[3] % 1000 else 0)
-    if fire_ms is not None:
-        state.setTimeoutTimestamp(max(fire_ms, watermark_ms + 1))
+    _wake_at_expiry(state, cur[3])
     yield _frame(out)
 
 
 def latest_with_ttl(writes: DataFrame, watermark_delay: str) -> DataFrame:
     """The change log of keyed TTL state over a stream of ``key, ts, seq, value, ttl_s`` rows.
 
-    ``watermark_delay`` bounds how far out of order writes may arrive; it also
-    bounds how long state for expired and deleted keys is kept.
+    An 'expire' row appears once the newest write is ``watermark_delay`` past the expiry. Spark drops rows whose
+    marked time is late, so each write goes without one, beside an empty row that only moves the clock.
     """
+    write = F.struct(F.lit(None).cast("timestamp").alias("clock"), "ts", "seq", "value", "ttl_s")
+    tick = F.struct(F.col("ts").alias("clock"), "ts", "seq", F.lit(None).cast("string").alias("value"), "ttl_s")
     return (
-        writes.withWatermark("ts", watermark_delay)
+        writes.select("key", F.explode(F.array(write, tick)).alias("row"))
+        .select("key", "row.*")
+        .withWatermark("clock", watermark_delay)
         .groupBy("key")
         .applyInPandasWithState(
             _latest_with_ttl,
