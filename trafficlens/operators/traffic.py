@@ -36,6 +36,27 @@ def sliding_profile(
     )
 
 
+def address_entropy(
+    events: DataFrame, time_col: str, length: str = PROFILE_LENGTH, slide: str = PROFILE_SLIDE
+) -> DataFrame:
+    """Per window: events, and the Shannon entropy in bits of their source and of their destination addresses.
+
+    Windows are those of ``sliding_profile``. A flood from or to one address shows as a drop towards 0. Null counts
+    as an address. Events are counted per address before windows are put together.
+    """
+    sides = F.array(F.struct(F.lit("source").alias("side"), F.col("source_ip").alias("ip")), F.struct(F.lit("destination").alias("side"), F.col("destination_ip").alias("ip")))
+    rows = events.where(F.col(time_col).isNotNull()).select(time_col, F.explode(sides).alias("end")).select(time_col, "end.*")
+    counts = rows.groupBy(F.window(time_col, length, slide).alias("w"), "side", "ip").agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+    by_side = counts.groupBy("w", "side").agg(F.sum("n").alias("events"), F.sum(n * F.log2(n)).alias("weighted"), F.count(F.lit(1)).alias("addresses"))
+    bits = F.log2("events") - F.col("weighted") / F.col("events")
+    # Rounding must not carry it out of its bounds.
+    bits = F.greatest(F.lit(0.0), F.least(bits, F.log2("addresses")))
+    entropy = lambda side: F.max(F.when(F.col("side") == side, bits)).alias(f"{side}_entropy")
+    windows = by_side.groupBy("w").agg(F.max("events").alias("events"), entropy("source"), entropy("destination"))
+    return windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "source_entropy", "destination_entropy")
+
+
 def bucket_counts(rows: DataFrame, time_col: str, seconds: int) -> DataFrame:
     """Rows per epoch-aligned bucket: bucket index (time // seconds) and events."""
     idx = F.floor(F.unix_micros(F.col(time_col)) / F.lit(seconds * 1_000_000)).cast("bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import events as ev
+from trafficlens.operators import logins
 from trafficlens.operators import traffic as tr
 from trafficlens.plans.common import prepare
 from trafficlens.sources import tables
@@ -51,3 +52,18 @@ def ingest_rate(spark: SparkSession, data_dir: str, bucket_seconds: int = 5) ->
     prepare(spark)
     messages = tables.access_messages(spark, data_dir).select("broker_ts")
     return tr.arrival_rate(messages, "broker_ts", bucket_seconds)
+
+
+def network_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly traffic spreads over source and destination addresses in each sliding window."""
+    prepare(spark)
+    fields = ("timestamp", "source_ip", "destination_ip")
+    return tr.address_entropy(ev.parse_events(tables.access_messages(spark, data_dir), fields=fields), "event_time")
+
+
+def breached_logins(spark: SparkSession, data_dir: str, min_failures: int = 5, lookback_seconds: int = 300) -> DataFrame:
+    """Brute-force attacks that may have got in: successful logins right after many failed ones."""
+    prepare(spark)
+    fields = ("timestamp", "source_ip", "http_method", "url_path", "response_status")
+    events = ev.parse_events(tables.access_messages(spark, data_dir), fields=fields)
+    return logins.breached_logins(events, min_failures, lookback_seconds)
