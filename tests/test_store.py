@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from conftest import data_dir
 
 import plain_store as ref
+from trafficlens.operators import reports
 from trafficlens.plans import store
+from trafficlens.schemas import RECORD_FIELDS
 
 AS_OF = dt.datetime(2026, 11, 3, 9, 10)
 FOLDERS = ["sf0.01", "odd"]
@@ -149,3 +152,12 @@ def test_bucket_edges_do_not_change_results(spark, bucket_seconds):
     horizon = max(w["written_at"] for w in writes)
     log = st.changelog(threat, F.lit(horizon).cast("timestamp"), bucket_seconds)
     _same_rows([tuple(r) for r in log.select("key", "change_at", "change", "write_id", "expires_at").collect()], ref.changelog(writes))
+
+
+def test_nan_inside_quoted_text_is_no_problem(spark):
+    # Made-up records: the same text once within a user agent, with an escaped quote, and once as a field's value.
+    fields = dict.fromkeys(RECORD_FIELDS, 1) | {"source_ip": "10.0.0.1", "user_agent": 'a " b: NaN, c'}
+    text = json.dumps(fields)
+    rows = [(1, text), (2, text.replace('"latency_ms": 1', '"latency_ms": NaN'))]
+    writes = spark.createDataFrame(rows, "write_id long, value string").selectExpr("write_id", "'threat:10.0.0.1' AS key", "timestamp_seconds(0) AS written_at", "value")
+    assert [(r["write_id"], r["problem"]) for r in reports.store_value_problems(writes).collect()] == [(2, "nan")]
