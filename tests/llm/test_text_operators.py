@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -134,6 +135,17 @@ def test_fingerprints_follow_edits_and_the_next_document(documents):
     assert fingerprints.compare_with_edited(documents.where("doc_id = 27")).count() == 1
 
 
+def test_fingerprints_cover_texts_that_repeat_themselves():
+    # Made-up texts of repeated words and lines; each edited copy has its last third replaced.
+    line = prose(31, 12) + "\n"
+    repeated = ["same words " * 1500, line * 150, "x" * 9000, prose(32, 900) + line * 60, prose(33, 2000)]
+    edited = [t[: len(t) - len(t) // 3] + prose(40 + i, 4000)[: len(t) // 3] for i, t in enumerate(repeated)]
+    prints = fingerprints.fingerprints(pa.array(repeated + edited))
+    assert all(24 <= len(p.split(":")[1]) <= fingerprints.PIECES for p in prints)
+    assert all(0.4 < score < 0.9 for score in fingerprints.likeness(prints[:5], prints[5:]))
+    assert prints == [fingerprints.fingerprints(pa.array([t]))[0] for t in repeated + edited]
+
+
 def test_likeness_is_the_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))

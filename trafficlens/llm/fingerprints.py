@@ -1,8 +1,10 @@
 """Context-triggered piecewise hashes of documents, and their likeness by edit distance.
 
 A chunk ends where the hash of the last seven bytes has its low bits zero, so an edit changes only the chunks
-that it touches. Each chunk gives one character of the signature. The number of bits, the level, follows the
-text's length; a second signature for the next level lets texts of up to twice the length be compared.
+that it touches. Each chunk gives one character of the signature. The number of bits, the level, is the lowest that
+gives a text no more chunks than a signature has characters. The hash also takes in how often the seven bytes
+stood in the text before: each level then has about half the chunks of the one below, also where words or lines
+repeat. A second signature for the next level lets texts of up to twice the length be compared.
 """
 
 from __future__ import annotations
@@ -15,40 +17,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.llm.bytehash import prefix_sums, range_hashes, text_slices
+from trafficlens.llm.bytehash import BASE, mix, prefix_sums, range_hashes, text_slices
 
 WINDOW = 7
-#: Characters of a signature at most; the last one then stands for all the rest of the text.
+#: Characters of a signature at most.
 PIECES = 64
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 #: Ids are cut into at most this many ranges, whose largest ids are broadcast.
 RANGES = 1 << 16
 
 
+def numbered(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Hash each value anew with the number of equal ones before it that have the same owner; owners ascend.
+
+    Values count as equal if their upper halves are.
+    """
+    half = np.uint64(32)
+    keys = np.sort((hashes >> half << half) | np.arange(len(hashes), dtype=np.uint64))
+    places = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    values, of = keys >> half, owners[places]
+    begins = np.append(True, (values[1:] != values[:-1]) | (of[1:] != of[:-1]))[: len(keys)]
+    order = np.arange(len(keys))
+    before = np.empty(len(keys), np.uint64)
+    before[places] = order - np.maximum.accumulate(np.where(begins, order, 0))
+    return mix(hashes + before * np.uint64(BASE))
+
+
 def fingerprints(texts: pa.Array) -> list[str]:
     """``level:signature:signature of the next level`` for each text; a null text counts as empty."""
     out: list[str] = []
     for _, data, offsets in text_slices(texts):
-        sums = prefix_sums(data)
-        ends = np.arange(WINDOW, len(data) + 1)
-        rolled = range_hashes(sums, ends - WINDOW, ends)
-        sizes = np.diff(offsets)
-        levels = np.maximum(2, np.ceil(np.log2(np.maximum(sizes, 1) / (PIECES * 0.75)))).astype(np.int64)
-        owner = np.repeat(np.arange(len(sizes)), sizes)[WINDOW - 1 :]
+        sums, sizes = prefix_sums(data), np.diff(offsets)
+        owners = np.repeat(np.arange(len(sizes)), sizes)[WINDOW - 1 :]
+        cuts = np.arange(WINDOW, WINDOW + len(owners))
+        inside = (cuts - offsets[owners] >= WINDOW) & (cuts < offsets[owners + 1])
+        cuts, owners = cuts[inside], owners[inside]
+        hashes = numbered(range_hashes(sums, cuts - WINDOW, cuts), owners)
+        zeros = np.bitwise_count(~hashes & (hashes - np.uint64(1))).astype(np.int64)  # low bits that are zero
+        counts = np.bincount(owners * 65 + zeros, minlength=len(sizes) * 65).reshape(-1, 65)
+        chunks = 1 + np.cumsum(counts[:, ::-1], axis=1)[:, ::-1]
+        levels = np.argmax(chunks <= PIECES, axis=1)
         signatures = []
         for step in (0, 1):
-            masks = ((np.int64(1) << (levels + step)) - 1).astype(np.uint64)
-            hit = np.flatnonzero((rolled & masks[owner]) == 0) if len(rolled) else np.zeros(0, np.int64)
-            cuts, owners = hit + WINDOW, owner[hit]
-            inside = (cuts - offsets[owners] >= WINDOW) & (cuts < offsets[owners + 1])
-            cuts, owners = cuts[inside], owners[inside]
-            firsts = np.searchsorted(owners, np.arange(len(sizes)))
-            keep = np.arange(len(cuts)) - firsts[owners] < PIECES - 1
-            cuts, owners = cuts[keep], owners[keep]
+            ends = cuts[zeros >= levels[owners] + step]
             # A text's chunks start at its offset and its cuts, and end at its cuts and its end.
             full = np.flatnonzero(sizes)
-            starts = np.sort(np.concatenate([offsets[full], cuts]))
-            stops = np.sort(np.concatenate([offsets[full + 1], cuts]))
+            starts = np.sort(np.concatenate([offsets[full], ends]))
+            stops = np.sort(np.concatenate([offsets[full + 1], ends]))
             letters = LETTERS[(range_hashes(sums, starts, stops) >> np.uint64(58)).astype(np.int64)].tobytes().decode()
             bounds = np.searchsorted(starts, offsets)
             signatures.append([letters[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
