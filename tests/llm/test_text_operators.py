@@ -146,6 +146,12 @@ def test_fingerprints_cover_texts_that_repeat_themselves():
     assert prints == [fingerprints.fingerprints(pa.array([t]))[0] for t in repeated + edited]
 
 
+def test_ranges_stay_small_beside_a_far_off_id(spark):
+    ids = spark.range(20_000).union(spark.range(2**62, 2**62 + 1)).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    ranges = fingerprints.with_next(ids).where("NOT guest").groupBy("range").count().collect()
+    assert sum(r["count"] for r in ranges) == 20_001 and max(r["count"] for r in ranges) <= 3000
+
+
 def test_likeness_is_the_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))

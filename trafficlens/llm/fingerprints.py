@@ -10,10 +10,12 @@ repeat. A second signature for the next level lets texts of up to twice the leng
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ WINDOW = 7
 #: Characters of a signature at most.
 PIECES = 64
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
-#: Ids are cut into at most this many ranges, whose largest ids are broadcast.
+#: Ids are cut at quantiles into at most this many ranges of about equally many documents; their largest ids are broadcast.
 RANGES = 1 << 16
 
 
@@ -102,9 +104,10 @@ def with_next(documents: DataFrame) -> DataFrame:
     id; a guest only follows the last document of a range and has its own row elsewhere. Texts are shuffled once.
     """
     documents = documents.where("doc_id IS NOT NULL")
-    low, high, rows = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = (float(high) - float(low)) / min(RANGES - 1, rows // 1000 + 1) + 1 if rows else 1.0
-    documents = documents.select("doc_id", "text", F.floor((F.col("doc_id").cast("double") - float(low or 0)) / width).alias("range"))
+    ranges = min(RANGES - 1, documents.count() // 1000 + 1)
+    bounds = documents.approxQuantile("doc_id", [(k + 1) / (ranges + 1) for k in range(ranges)], 0.5 / ranges)
+    ranged = Bucketizer(splits=[-math.inf, *sorted(set(bounds) or {0.0}), math.inf], inputCol="doc_id", outputCol="range")
+    documents = ranged.transform(documents.select("doc_id", "text")).withColumn("range", F.col("range").cast("long"))
     tops = documents.groupBy("range").agg(F.max("doc_id").alias("top"))
     above = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
     tops = tops.select(F.col("top").alias("doc_id"), above.alias("host"))
