@@ -34,10 +34,13 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources by weight, in the order of the mix; a document is there as often as the mix begins it.
 
-    Sources in order weigh 5, 2, 1, repeating. Documents without words are in no mix.
+    Sources in order weigh 5, 2, 1, repeating, and the mix has one and a half times as many words as the documents.
+    A source whose part of that is smaller than the source itself loses documents, good ones too: they are taken in
+    a shuffled order, fixed by their ids, until the part is full, and the rest is left out. Sources with a larger
+    part come again from the start, up to twice. Documents without words are in no mix.
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    pieces, _ = mixing.mix(sizes, mixing.cycle(5, 2, 1), share=1.0, repeats=2.0)
+    pieces, _ = mixing.mix(sizes, mixing.cycle(5, 2, 1), share=1.5, repeats=2.0)
     begun = stored(pieces.where("first_word = 0").select("doc_id", F.col("position").alias("_position")))
     return docs.join(begun, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
 

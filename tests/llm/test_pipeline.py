@@ -28,3 +28,10 @@ def test_each_stage_decides(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert "text" not in tokens.columns and tokens.where("size(token_ids) = 0").count() == 0 and tokens.count() >= len(mixed)
     assert corpus_pipeline.good_documents(spark, docs.limit(0), "").count() == 0
+
+
+def test_mix_keeps_all_documents_of_a_source_with_a_large_enough_part(spark):
+    # Made-up documents of ten words: 20 of a source that weighs 5, 10 of one that weighs 2.
+    rows = [(i, "word " * 10, "a" if i < 20 else "b") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in corpus_pipeline.mixed_sources(spark, docs, "").collect()} == set(range(30))
