@@ -233,3 +233,12 @@ def test_url_rules_and_spreading_trust(spark):
         5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("a.good.com", "/en/x", "good.com/en/", "block"), 8: ("lonely.de", "", None, "allow"), 9: ("good.com", "", None, found[9][3]),
     }
     assert urls.judge(pages.limit(0), rules).count() == 0
+
+
+def test_scores_pass_through_domains_without_pages_and_long_chains(spark):
+    link = lambda host: f'<a href="https://{host}/">x</a>'
+    pages = [(0, "https://example.net/es/", ""), (1, "https://m.x.example.net/", ""), (2, "https://farm2.io/", link("example.net"))]
+    pages += [(i, f"https://farm{i}.io/", link(f"farm{i - 1}.io")) for i in range(3, 20)]
+    rules = spark.createDataFrame([("net/es/", "block")], "rule string, verdict string")
+    found = urls.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert len(found) == 20 and {r["verdict"] for r in found} == {"block"}

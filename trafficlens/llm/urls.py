@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trafficlens.llm.frames import stored
 
 DAMPING = 0.85
-ROUNDS = 12
+#: Scores have settled when none changes by more than this part of itself between two writes.
+SETTLED = 1e-3
 #: Rounds after which the scores are written, so that plans stay short and lost executors cost little.
 STORE_EVERY = 4
 LINKED_HOST = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -40,30 +41,36 @@ def linked_hosts(html: Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts: from, to, and the number of links, from each page's host and linked ones.
 
-    A host and the domain right above it count as linked both ways.
+    A host and the domain right above it count as linked both ways, and so do that domain and the next one above, up
+    to the last with two labels. Numeric addresses have no domains.
     """
     found = pages.select("host", F.explode("linked").alias("to"))
-    above = pages.select("host").distinct().select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("to"))
+    named = pages.select("host").union(found.select("to")).distinct().where(~F.col("host").rlike(r"\.[0-9]+(:[0-9]*)?$"))
+    below = named.select(F.explode(domains(F.col("host"))).alias("host")).distinct()
+    above = below.select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("to"))
     above = above.unionByName(above.select(F.col("to").alias("host"), F.col("host").alias("to")))
     links = found.unionByName(above).where("host <> '' AND to <> '' AND host <> to")
     return links.groupBy(F.col("host").alias("from"), "to").agg(F.count("*").alias("links"))
 
 
 def spread_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust of every host that either reaches. ``seeds`` has host, kind and a positive weight."""
+    """Trust and distrust of every host that either reaches, however far. ``seeds`` has host, kind and a positive weight."""
     edges = links.select(F.lit("trust").alias("kind"), F.col("from").alias("host"), "to", "links")
     edges = edges.unionByName(links.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"), F.col("from").alias("to"), "links"))
     out = edges.groupBy("kind", "host").agg(F.sum("links").alias("out"))
     edges = stored(edges.join(out, ["kind", "host"]).select("kind", "host", "to", (DAMPING * F.col("links") / F.col("out")).alias("share")))
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = stored(seeds.join(totals, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
-    scores = start
-    for number in range(1, ROUNDS + 1):
-        passed = scores.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = passed.unionByName(start.withColumn("score", F.col("score") * (1 - DAMPING)))
-        scores = scores.groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if number % STORE_EVERY == 0:
-            scores = stored(scores)
+    scores, settled = start, False
+    while not settled:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STORE_EVERY):
+            passed = scores.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+            scores = passed.unionByName(start.withColumn("score", F.col("score") * (1 - DAMPING)))
+            scores = scores.groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores)
+        change = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))
+        settled = scores.join(before, ["kind", "host"], "left").where(change > SETTLED * F.col("score")).isEmpty()
     by_kind = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(by_kind("trust"), by_kind("distrust"))
 
