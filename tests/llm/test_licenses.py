@@ -72,3 +72,24 @@ def test_search_finds_what_comparing_every_stretch_finds():
         found = licenses.search(model, [text], 0.85)[0]
         assert set(found) <= set(best) and bool(found) == bool(best)
         assert all(abs(best[name] - score) < 1e-9 for name, score in found.items())
+
+
+def test_short_licenses_are_told_apart(spark):
+    # Made-up files that quote the licenses' own wording.
+    binary = "Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other materials provided with the distribution."
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = {
+        "a/UNLICENSE": ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        "a/code.py": (PROSE, ["Unlicense"]),
+        "b/two": (f"{binary}\n\n{end}", ["BSD-2-Clause"]),
+        "b/three": (f"{binary}\n\n{third}\n\n{end}", ["BSD-3-Clause"]),
+        "b/isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+        "b/cc0": ("Creative Commons Legal Code\n\nCC0 1.0 Universal", ["CC0-1.0"]),
+        "b/cc0-deed": ("Licensed under CC0 1.0", ["CC0-1.0"]),
+        "b/epl1": ("made available under the terms of the Eclipse Public License v1.0", ["EPL-1.0"]),
+        "b/epl2": ("Eclipse Public License - v 2.0", ["EPL-2.0"]),
+        "b/mit": ("Licensed under the MIT License", ["MIT"]),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in texts.items()], "path string, text string")
+    assert {r["path"]: r["licenses"] for r in licenses.scan(files).collect()} == {path: names for path, (_, names) in texts.items()}

@@ -22,17 +22,23 @@ from trafficlens.llm.frames import stored
 TEMPLATES = {
     "AGPL-3.0": ["under the GNU Affero General Public License, version 3", "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Creative Commons CC0 1.0 Universal", "Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0", "under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "under the terms of the Eclipse Public License v2.0", "under the terms of the Eclipse Public License 2.0"],
     "GPL-2.0": ["under the GNU General Public License, version 2", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
     "GPL-3.0": ["under the GNU General Public License, version 3", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "ISC": ["Licensed under the ISC License", "for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "LGPL-2.1": ["under the GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
     "LGPL-3.0": ["under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License, version 2.0"],
+    "Unlicense": ["Released under the Unlicense", "This is free and unencumbered software released into the public domain"],
 }
 #: Files that state the terms of their whole folder.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
