@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from trafficlens.sources.tables import read_table
 #: A word is a run of characters other than space, tab and the line breaks.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Where ``stored`` wrote the tables that it returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of a landed table, so that the scan reads no others."""
@@ -24,7 +29,16 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = run_path(df.sparkSession, "llm")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads it any more."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def word_count(text: Column) -> Column:

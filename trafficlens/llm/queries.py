@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import bpe, fingerprints, language, mixing, passages, quality, sharding, similar, urls
+from trafficlens.llm import bpe, centroids, fingerprints, language, mixing, passages, quality, sharding, similar, urls
 from trafficlens.llm.frames import read, spread_key, stored, with_running_sum, word_count
 
 
@@ -81,3 +81,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     return passages.removal_report(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, after ten rounds."""
+    return centroids.cluster(read(spark, data_dir, "embeddings", "vec_id", "embedding"), clusters=8, rounds=10)
