@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,13 +24,27 @@ def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataF
     return read_table(spark, data_dir, table).select(*columns)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each query's shuffle files when the query ends, in place of when its plan is forgotten."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` below the cluster's shared checkpoint folder and read it back.
 
-    The lineage ends at the written files, so an executor lost later costs no earlier stage.
+    The lineage ends at the written files, so an executor lost later costs no earlier stage, and the shuffles behind
+    them are deleted at once.
     """
     path = run_path(df.sparkSession, "llm")
-    df.write.parquet(path)
+    with short_lived_shuffles(df.sparkSession):
+        df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
