@@ -1,15 +1,16 @@
 """Join documents whose sets of word shingles have a Jaccard similarity of at least a threshold, exactly.
 
-Two such sets share a shingle among the first few of each, if all are ordered alike (rarest first). An index
-lists these few with their position, and positions rule out pairs that can't overlap enough. Relations between
-sets then save most of the rest: each list's most central set, where the shingle stands earliest, is compared with
-the others first; sets similar to it form a component, and only entries outside the centre's component are still
-compared with the list.
+Two such sets share a shingle among the first few of each, if all are ordered alike (rarest first). An index lists
+these few with their position. Relations between sets then save most of the work: each list's most central set, where
+the shingle stands earliest, is compared with the others first, and its answers are those of all sets similar to it,
+which form its component. Only entries outside of it are still compared with the list, and only with those blocks of
+it that their size and position don't rule out; the other blocks are skipped unread.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +20,20 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.bytehash import shingle_sets, text_slices
 from trafficlens.llm.components import components
-from trafficlens.llm.frames import stored
+from trafficlens.llm.frames import discard, stored
 
 SHINGLE = 5
 #: The threshold, in hundredths.
 SIMILAR = 75
-#: Counters for the shingles' frequencies; rare ones share a counter, common ones stand out.
-COUNTERS = 1 << 16
+#: Common shingles are marked in this many cells, by the first bits of their hashes. A rare one may share a cell.
+CELL_BITS = 22
+#: At most so many shingles are marked, the most frequent ones; none that fewer than ``COMMON`` documents have.
+MARKED = 1 << 19
+COMMON = 16
+#: Shingles that a task counts together before it passes the counts on.
+COUNTED = 1 << 22
+#: Sizes of the sets in one block of an index list differ by less than this factor.
+BLOCK_RATIO = 1.15
 
 
 def _sets(batch: pa.RecordBatch, column: str = "text") -> Iterator[np.ndarray]:
@@ -33,27 +41,79 @@ def _sets(batch: pa.RecordBatch, column: str = "text") -> Iterator[np.ndarray]:
         yield from shingle_sets(data, offsets, SHINGLE)
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(48)).astype(np.int64)
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(documents: DataFrame) -> np.ndarray:
-    """How many documents' shingles fall on each counter, over all documents."""
+def shingle_counts(documents: DataFrame) -> DataFrame:
+    """The common shingles of all documents: cell and level, the binary logarithm of how many documents have one.
+
+    Shingles are told apart by 32 bits of their hashes. A task counts many documents before it sends anything, and
+    sends a count as powers of two, so that each shingle takes two bytes and a very common one hardly more.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            for bit in range(int(counts.max()).bit_length()):
+                chosen = keys[counts >> bit & 1 == 1]
+                groups, starts = np.unique(chosen >> 16, return_index=True)
+                ends = pa.py_buffer(np.append(starts, len(chosen)).astype(np.int32) * 2)
+                keys_in_groups = pa.Array.from_buffers(pa.binary(), len(groups), [None, ends, pa.py_buffer(chosen.astype(np.uint16))])
+                weights = pa.array(np.full(len(groups), 1 << bit, np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int64)), weights, keys_in_groups], ["group", "weight", "keys"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for shingles in _sets(batch):
-                np.add.at(counts, _counter(shingles), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["counter", "n"])
+                held.append((shingles >> np.uint64(32)).astype(np.uint32))
+                size += len(shingles)
+                if size >= COUNTED:
+                    yield from packed()
+                    held, size = [], 0
+        if size:
+            yield from packed()
 
-    found = documents.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)  # at most COUNTERS rows came
-    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of the group that may go on
 
+        def common(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            often = counts >= COMMON
+            return pa.RecordBatch.from_arrays([pa.array(keys[often] >> (32 - CELL_BITS)), pa.array(np.log2(counts[often]).astype(np.int32))], ["cell", "level"])
 
-def describe(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
+        for batch in batches:
+            if batch.num_rows:
+                lengths = np.array([len(k.as_buffer()) // 2 for k in batch["keys"]])
+                groups = batch["group"].to_numpy()
+                found = np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint16) + (np.repeat(groups, lengths) << 16)
+                keys, index = np.unique(np.concatenate([keys, found]), return_inverse=True)
+                counts = np.bincount(index, np.concatenate([counts, np.repeat(batch["weight"].to_numpy(), lengths)])).astype(np.int64)
+                done = keys >> 16 < groups[-1]
+                yield common(keys[done], counts[done])
+                keys, counts = keys[~done], counts[~done]
+        yield common(keys, counts)
+
+    counted = documents.select("text").mapInArrow(count, "group long, weight long, keys binary")
+    return counted.repartition("group").sortWithinPartitions("group").mapInArrow(total, "cell long, level int")
+
+
+def shingle_levels(documents: DataFrame) -> np.ndarray:
+    """For each cell the level of its most common shingle, or 0 if it has none among the ``MARKED`` most common ones."""
+    counts = stored(shingle_counts(documents))
+    levels, marked, lowest = np.zeros(1 << CELL_BITS, np.uint8), 0, 64
+    for row in sorted(counts.groupBy("level").count().collect(), reverse=True):  # one row for each power of two
+        marked += row["count"]
+        if marked > MARKED:
+            break
+        lowest = row["level"]
+    found = counts.where(F.col("level") >= lowest).groupBy("cell").agg(F.max("level").alias("level")).toArrow()
+    levels[found["cell"].to_numpy()] = found["level"].to_numpy()
+    discard(counts)
+    return levels
+
+
+def describe(documents: DataFrame, levels: np.ndarray) -> DataFrame:
     """For each document: the size of its set, a digest of it, the shingles to index, and a bitmap of the set.
 
     A bit of the map is set if an odd number of shingles falls on it, so two maps differ in no more bits than
@@ -65,7 +125,7 @@ def describe(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
             sizes, digests, firsts, maps = [], [], [], []
             for shingles in _sets(batch):
                 size = len(shingles)
-                order = np.lexsort((shingles, frequencies[_counter(shingles)]))
+                order = np.lexsort((shingles, levels[_cell(shingles)]))
                 firsts.append(shingles[order[: size - -(-SIMILAR * size // 100) + 1]].view(np.int64))
                 width = 1 << max(6, (4 * size - 1).bit_length())
                 maps.append(np.packbits(np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes())
@@ -114,6 +174,21 @@ def can_overlap(size: Column, place: Column, other_size: Column, other_place: Co
     return near & ((100 + SIMILAR) * F.least(size - place, other_size - other_place) >= SIMILAR * (size + other_size))
 
 
+def block(size: Column) -> Column:
+    """The block of an index list that holds sets of this size."""
+    return F.floor(F.log(size.cast("double")) / math.log(BLOCK_RATIO)).cast("int")
+
+
+def fitting_blocks(size: Column, place: Column) -> Column:
+    """The blocks that may hold a set similar to one of this size whose first common shingle stands at this place.
+
+    The later it stands, the less the sets can have in common, so the fewer of the larger sets come into question.
+    """
+    least = F.ceil(size * SIMILAR / 100)
+    most = F.floor((100 * size - (100 + SIMILAR) * place) / SIMILAR)
+    return F.when(most >= least, F.sequence(block(least), block(most)))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar: bitmaps rule out most others, the whole texts decide."""
 
@@ -152,7 +227,7 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
     is its own component. Equal sets are compared once. An empty table gives an empty one.
     """
     documents = documents.select("doc_id", "text")
-    described = stored(describe(documents, shingle_frequencies(documents)))
+    described = stored(describe(documents, shingle_levels(documents)))
     classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     classes = stored(described.where("n_shingles > 0").select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id").distinct())
     sets = described.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
@@ -167,9 +242,10 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
     group = lambda name: F.coalesce(F.col(f"{name}.component"), F.col("e.c_id" if name == "c" else "e.doc_id"))
     grouped = entries.alias("e").join(groups.alias("d"), F.col("e.doc_id") == F.col("d.node"), "left").join(groups.alias("c"), F.col("e.c_id") == F.col("c.node"), "left")
     grouped = stored(grouped.select("shingle", "place", "size", "doc_id", group("d").alias("group"), (group("d") != group("c")).alias("outside")))
-    x, y = grouped.where("outside").alias("x"), grouped.alias("y")
+    x = grouped.where("outside").withColumn("block", F.explode(fitting_blocks(F.col("size"), F.col("place")))).alias("x")
+    y = grouped.withColumn("block", block(F.col("size"))).alias("y")
     fits = can_overlap(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & fits)
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.group") != F.col("y.group")) & fits)
     more = stored(similar_pairs(rest.select(*pair("x.doc_id", "y.doc_id")).distinct(), described, documents))
 
     groups = components(links.unionByName(more))
