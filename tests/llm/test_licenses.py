@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pytest
 
 from trafficlens.llm import licenses
 
+#: Where Debian and its relatives keep license texts.
+INSTALLED = "/usr/share/common-licenses"
 PROSE = "nothing here speaks of any terms at all " * 4
 FILES = [
     ("a/LICENSE", "Released under the MIT License."),
@@ -58,7 +63,7 @@ def test_root_license_file_covers_all_folders(spark):
 
 
 def test_search_finds_what_comparing_every_stretch_finds():
-    model = licenses.build_model(licenses.TEMPLATES, 100, {"the": 90, "license": 5})
+    model = licenses.build_model(licenses.all_templates(licenses.TEMPLATES, {}), 100, {"the": 90, "license": 5})
     numbers = lambda text: [model.words.get(w, len(model.words)) for w in licenses.words_of(text or "")]
     for _, text in FILES[:6] + FILES[8:]:
         text = numbers(text)
@@ -93,3 +98,25 @@ def test_short_licenses_are_told_apart(spark):
     }
     files = spark.createDataFrame([(path, text) for path, (text, _) in texts.items()], "path string, text string")
     assert {r["path"]: r["licenses"] for r in licenses.scan(files).collect()} == {path: names for path, (_, names) in texts.items()}
+
+
+def test_whole_license_texts_give_only_their_own_license(spark):
+    # Made-up files: each begins as the license does and speaks of others, as the real texts do.
+    others = "Secondary License means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1. " + PROSE
+    others += "under the terms of the Eclipse Public License v2.0 or under the GNU General Public License, version 2 or under the GNU General Public License, version 3. "
+    notice = "Licensed under the MIT License"
+    rows = []
+    for name, (opening, words) in licenses.WHOLE_TEXTS.items():
+        text = f"{opening} {others * 3}"
+        rest = " word" * (words - len(licenses.words_of(text)))
+        rows += [(name, text, [name]), (f"{name}-after", f"{text}{rest} {notice}", sorted([name, "MIT"])), (f"{name}-before", f"{notice}\n\n{text}", sorted([name, "MIT"]))]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    assert {r["path"]: r["licenses"] for r in licenses.scan(files).collect()} == {path: names for path, _, names in rows}
+
+
+@pytest.mark.skipif(not os.path.isdir(INSTALLED), reason="no license texts on this machine")
+def test_installed_license_texts(spark):
+    names = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    rows = [(name, open(os.path.join(INSTALLED, file)).read()) for file, name in names.items() if os.path.exists(os.path.join(INSTALLED, file))]
+    found = licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r["path"]: r["licenses"] for r in found} == {name: [name] for name, _ in rows}

@@ -40,6 +40,20 @@ TEMPLATES = {
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License, version 2.0"],
     "Unlicense": ["Released under the Unlicense", "This is free and unencumbered software released into the public domain"],
 }
+#: How the whole text of a license begins, and about how many words it has. What it says about other licenses is no
+#: notice of theirs.
+WHOLE_TEXTS = {
+    "AGPL-3.0": ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc.", 5600),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", 1600),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", 1090),
+    "EPL-1.0": ("Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE", 1750),
+    "EPL-2.0": ("Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE", 2250),
+    "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc.", 2980),
+    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.", 5700),
+    "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc.", 4410),
+    "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.", 1240),
+    "MPL-2.0": ("Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity", 2420),
+}
 #: Files that state the terms of their whole folder.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 WORD = re.compile("[a-z0-9]+")
@@ -54,6 +68,8 @@ class Template(NamedTuple):
     gains: np.ndarray
     #: Word numbers of its version; a stretch that lacks one of them names another version.
     version: list[int]
+    #: How many words from its start on belong to the license's own text.
+    covers: int
 
 
 class Model(NamedTuple):
@@ -68,22 +84,29 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def vocabulary(templates: dict[str, list[str]]) -> list[str]:
-    return sorted({word for texts in templates.values() for text in texts for word in words_of(text)})
+def all_templates(templates: dict[str, list[str]], whole_texts: dict[str, tuple[str, int]]) -> list[tuple[str, str, int]]:
+    """Every template with its license and the number of words it covers; a notice covers itself."""
+    notices = [(name, text, 0) for name, texts in sorted(templates.items()) for text in texts]
+    return notices + [(name, *whole) for name, whole in sorted(whole_texts.items())]
+
+
+def vocabulary(templates: list[tuple[str, str, int]]) -> list[str]:
+    return sorted({word for _, text, _ in templates for word in words_of(text)})
 
 
-def build_model(templates: dict[str, list[str]], files: int, files_with: dict[str, int]) -> Model:
+def build_model(templates: list[tuple[str, str, int]], files: int, files_with: dict[str, int]) -> Model:
     """Weigh words by how few files hold them; a word that is in no template weighs as much as their mean."""
     words = {word: i for i, word in enumerate(vocabulary(templates))}
     idf = [1 + math.log((1 + files) / (1 + files_with.get(word, 0))) for word in words]
     idf = np.array([*idf, sum(idf) / max(1, len(idf)), 0.0])
     built = []
-    for name, texts in sorted(templates.items()):
-        for counts in map(Counter, map(words_of, texts)):
-            vector = np.zeros(len(idf))
-            for word, count in counts.items():
-                vector[words[word]] = count * idf[words[word]]
-            built.append(Template(name, counts.total(), vector / np.linalg.norm(vector) * idf, [words[w] for w in counts if w.isdigit()]))
+    for name, text, covers in templates:
+        counts = Counter(words_of(text))
+        vector = np.zeros(len(idf))
+        for word, count in counts.items():
+            vector[words[word]] = count * idf[words[word]]
+        gains = vector / np.linalg.norm(vector) * idf
+        built.append(Template(name, counts.total(), gains, [words[w] for w in counts if w.isdigit()], max(covers, counts.total())))
     return Model(words, idf, built)
 
 
@@ -100,7 +123,8 @@ def cosine(model: Model, template: Template, stretch: np.ndarray) -> float:
 def search(model: Model, block: list[list[int]], threshold: float) -> list[dict[str, float]]:
     """For every text, given as word numbers, the licenses it names and the best cosine of each.
 
-    Where the stretches of several templates overlap, only the most similar one counts.
+    Where the stretches of several templates overlap, only the most similar one counts; the whole text of a license
+    goes before the notices in it.
     """
     gap = [len(model.idf) - 1] * max(t.length for t in model.templates)
     numbers = np.array([n for text in block for n in (*text, *gap)], dtype=np.int32)
@@ -115,12 +139,13 @@ def search(model: Model, block: list[list[int]], threshold: float) -> list[dict[
         for start in np.flatnonzero(likely & (numbers[: len(likely)] != gap[0])):
             score = cosine(model, template, numbers[start : start + length])
             if score >= threshold:
-                hits.append((-score, -length, int(start), template.license))
+                hits.append((template.covers == length, -score, -length, int(start), template.covers, template.license))
     taken, found = np.zeros(len(numbers), dtype=bool), [{} for _ in block]
-    for score, length, start, name in sorted(hits):
+    for _, score, length, start, covers, name in sorted(hits):
         if not taken[start : start - length].any():
-            taken[start : start - length] = True
-            licenses = found[np.searchsorted(starts, start, side="right") - 1]
+            text = np.searchsorted(starts, start, side="right") - 1
+            taken[start : min(start + covers, starts[text + 1])] = True
+            licenses = found[text]
             licenses[name] = max(licenses.get(name, 0.0), min(1.0, -score))
     return found
 
@@ -156,18 +181,21 @@ def folders_above(folder: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/")))
 
 
-def scan(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.85) -> DataFrame:
+def scan(
+    files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.85, whole_texts: dict[str, tuple[str, int]] = WHOLE_TEXTS
+) -> DataFrame:
     """Replace ``text`` by ``licenses`` (sorted identifiers), ``score`` and ``licensed_by`` for every file.
 
     ``files`` has path (parts joined by ``/``) and text; other columns are carried along, save for any of the three
-    new names. A file with notices has their licenses, its best cosine, and its own path as ``licensed_by``. Any other
+    new names. A file with notices, or with the whole text of licenses, has their licenses, its best cosine, and its own path as ``licensed_by``. Any other
     file takes the licenses of the license files in the nearest folder that has some, with the first of these as
     ``licensed_by`` and no score; if nothing in them is recognised, its licenses are unknown and the list is empty.
     Without such a folder the list is empty and ``licensed_by`` null, as for a file that has neither notices nor
     path. A null text names no license. Repeated rows stay, and files of one path are judged one by one.
     """
     files = files.drop("licenses", "score", "licensed_by")
-    model = build_model(templates, *word_files(files, vocabulary(templates)))
+    known = all_templates(templates, whole_texts)
+    model = build_model(known, *word_files(files, vocabulary(known)))
     found = files.withColumn("_found", finder(model, threshold)("text")).drop("text")
     found = stored(found.withColumn("_folder", F.regexp_extract("path", "(?s)^(.*)/", 1)))
     named = F.size("_found.licenses") > 0
