@@ -65,6 +65,25 @@ def test_similar_documents_as_by_comparing_all_pairs(documents):
     assert similar.similarity_classes(documents.limit(0)).count() == 0
 
 
+def test_a_passage_that_unlike_documents_share_links_none(spark):
+    # Made-up documents with one common passage, a group of near copies, and sets of very different sizes.
+    passage, near = prose(50, 60), prose(51, 200)
+    rows = [(i, f"{prose(1000 + i, 60 + i % 90)} {passage}") for i in range(1500)]
+    rows += [(2000 + i, f"{near} end {i}") for i in range(300)] + [(3000, passage)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert (similar.shingle_levels(df) > 0).sum() > 40
+    found = by_id(similar.similarity_classes(df))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: 2000 if 2000 <= i < 2300 else i for i, _ in rows}
+
+
+def test_common_shingles_are_counted_over_all_documents(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(5 + i % 40))) for i in range(4000)]  # made-up: later shingles are rarer
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    found = similar.shingle_counts(df).collect()
+    expected = [(4000 - 100 * j).bit_length() - 1 for j in range(40)]
+    assert sorted(r["level"] for r in found) == sorted(expected)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(100, 101), (7, 7)], "a long, b long"))
     assert {r["node"]: r["component"] for r in components.components(edges).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}
@@ -115,6 +134,12 @@ def test_tokens_round_trip_and_equal_the_library(spark, documents):
         assert b"".join(tokens[k] for k in row["token_ids"]).decode() == text
     for text in (prose(1, 60_000), "don't \n\n " * 20_000, "  a  b\x1c!  " * 9_000):
         assert "".join(bpe.parts(text)) == text and bpe.encode(coder, text) == coder.encode_ordinary(text)
+    # Made-up runs of white space, the longer ones beyond what the library takes at once.
+    for space in (" ", "\n", "\t \u3000"):
+        for text in (space * 70_000, f"one{space * 70_000}two{space * 70_000}", f"{space * 70_000}!"):
+            assert bpe.encode(coder, text) == coder.encode_ordinary(text)
+        text = f"one{space * 2_000_000}two" + space * 1_000_010
+        assert b"".join(tokens[k] for k in bpe.encode(coder, text)).decode() == text
     digests = by_id(bpe.token_digests(documents, ranks))
     assert digests[0]["n_tokens"] == 0 and digests[0]["decoded_sha256"] == hashlib.sha256(b"").hexdigest()
 

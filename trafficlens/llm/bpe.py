@@ -20,6 +20,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SAFE = re.compile(r"(?<=\S)(?=[ \n])")
 #: Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 1 << 16
+#: White space as the pattern sees it, in a run so long that the library's pattern matching would give up on it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PART_CHARS)
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -48,8 +50,20 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 
 def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
-    """Token ids of the whole text, special tokens treated as ordinary text."""
-    return coder.encode_ordinary(text) if len(text) <= PART_CHARS else [i for part in parts(text) for i in coder.encode_ordinary(part)]
+    """Token ids of the whole text, special tokens treated as ordinary text.
+
+    A long run of white space is one match of the pattern, save for its last character if text follows, which goes
+    with that text. It is merged as it stands.
+    """
+    if len(text) <= PART_CHARS:
+        return coder.encode_ordinary(text)
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [i for part in parts(text[start : run.start()]) for i in coder.encode_ordinary(part)]
+        ids += coder._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + [i for part in parts(text[start:]) for i in coder.encode_ordinary(part)]
 
 
 def tokenize(documents: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
