@@ -5,8 +5,10 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
-
 from plain_parse import FIELDS, parse_instant, parse_payload
+from pyspark.sql import functions as F
+
+from trafficlens.functions.timefmt import parse_iso_instant
 from trafficlens.operators import events as ev
 from trafficlens.plans import events as plan_events
 from trafficlens.sources import tables
@@ -112,3 +114,31 @@ def test_lag_is_floored(spark):
         )
     )
     assert bad.count() == 0
+
+
+# Made-up payloads that hold more than one JSON value, or numbers where text belongs.
+WHOLE_OBJECTS = [
+    ('{"source_ip":"a"},"k":1', None, True),
+    ('5,"v":{"source_ip":"b"}', None, True),
+    ('{"source_ip":"a"},{"source_ip":"b"}', None, True),
+    ('{"source_ip":"a"}],"v":[{"source_ip":"b"}', None, True),
+    ('[{"source_ip":"a"}]', None, True),
+    ('{"source_ip":"a"},"end":1}', None, True),
+    (' {"x":{"y":1}, "source_ip":"}, a"}\n', "}, a", False),
+    ('{"source_ip":1.50}', "1.50", False),
+    ('{"source_ip":1e5}', "1e5", False),
+    ('{"source_ip":"1.50"}', "1.50", False),
+    ("{}", None, False),
+]
+
+
+def test_only_one_whole_object_is_a_clean_event(spark):
+    rows = [(i, bytearray(text.encode())) for i, (text, _, _) in enumerate(WHOLE_OBJECTS)]
+    parsed = ev.parse_events(spark.createDataFrame(rows, "event_id long, value binary"), fields=("source_ip",), meta=("event_id",))
+    found = sorted(parsed.select("event_id", "source_ip", "is_corrupt").collect())
+    assert [tuple(r)[1:] for r in found] == [(ip, corrupt) for _, ip, corrupt in WHOLE_OBJECTS]
+
+
+def test_a_time_with_a_line_break_is_no_time(spark):
+    times = spark.createDataFrame([("2026-11-03T08:00:00Z\n",), ("2026-11-03T08:00:00Z",)], "t string")
+    assert [r[0] is None for r in times.select(parse_iso_instant(F.col("t"))).collect()] == [True, False]
