@@ -6,10 +6,14 @@ import hashlib
 import os
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trafficlens.config import ensure_utc, work_path
+from trafficlens.config import ensure_utc, table_path, work_path
+from trafficlens.sources.current import current_version, read_current
 
 
 def instant(value: str) -> Column:
@@ -46,6 +50,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def landed_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a landed table's files, which grows with every message."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
+def up_to_date(spark: SparkSession, data_dir: str, name: str, source: str, schema: T.StructType, build: Callable[[], DataFrame]) -> DataFrame:
+    """The data folder's stored table ``name``, which ``build`` writes first if the landed ``source`` has changed since.
+
+    Jobs mark the versions of such a table with the source's ``landed_bytes``.
+    """
+    root = dataset_path(spark, data_dir, name)
+    version = current_version(spark, root)
+    if version is None or version[1] != landed_bytes(spark, data_dir, source):
+        build()
+    return read_current(spark, root, schema)
+
+
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Adds the columns of a one-row table to every row of ``df`` (broadcast, no shuffle of ``df``)."""
     left = df.withColumn("_one", F.lit(1))

@@ -15,11 +15,13 @@ from trafficlens.operators import events as ev
 from trafficlens.operators import model as mdl
 from trafficlens.operators.labels import with_rule_label
 from trafficlens.operators.sequence import global_rank
-from trafficlens.plans.common import instant, prepare, version_path
+from trafficlens.plans.common import dataset_path, instant, landed_bytes, prepare, up_to_date, version_path
 from trafficlens.plans.model import saved_model
 from trafficlens.schemas import EVENT_FIELDS, THREAT_LOG_SCHEMA
 from trafficlens.sources import tables
-from trafficlens.sources.sinks import replace_and_read, replace_table
+from trafficlens.sources.current import read_current, replace_current
+from trafficlens.sources.sinks import replace_and_read
+from trafficlens.sources.topics import read_text_messages, write_text_messages
 
 SCORED_COLUMNS = ("event_id", *EVENT_FIELDS, "event_time", "is_error", "is_threat", "ml_score")
 
@@ -60,23 +62,34 @@ def threat_log_backfill(
 ) -> DataFrame:
     """Score the whole history in one job and write the threat log, partitioned by date.
 
-    The log gets a folder of its own, or ``log_path``, replacing what is there. Returns the written log.
+    It replaces the data folder's current log, or what is at ``log_path``. Returns the written log.
     """
     flagged = threat_events(spark, data_dir, model_path)
     log = bl.threat_log(flagged, ttl_seconds).withColumn("flag_date", F.to_date("flagged_at"))
-    path = log_path or version_path(spark, data_dir, "threat_log")
-    return replace_and_read(log, path, partition_by=["flag_date"]).select(*bl.THREAT_LOG_COLUMNS)
+    if log_path:
+        written = replace_and_read(log, log_path, partition_by=["flag_date"])
+    else:
+        written = replace_current(log, dataset_path(spark, data_dir, "threat_log"), ["flag_date"], landed_bytes(spark, data_dir, "access_messages"))
+    return written.select(*bl.THREAT_LOG_COLUMNS)
+
+
+def threat_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's current threat log; history is scored again only if new messages have landed."""
+    prepare(spark)
+    return up_to_date(spark, data_dir, "threat_log", "access_messages", THREAT_LOG_SCHEMA, lambda: threat_log_backfill(spark, data_dir))
 
 
 BLOCKLIST_COLUMNS = ["source_ip", "event_id", "flagged_at", "expires_at", "attack_type", "ml_score"]
 
 
 def _live(spark, data_dir, as_of, columns, model_path=None, log_path=None) -> DataFrame:
-    """Addresses blocked at ``as_of``: read from the threat log at ``log_path``, which the backfill or the
-    streaming job wrote, or else from the events of the last 300 s, which are scored without writing anything."""
+    """Addresses blocked at ``as_of``, read from the current threat log or from the one at ``log_path``, which the
+    backfill or the streaming job wrote. With a model of one's own, the events of the last 300 s are scored instead."""
     prepare(spark)
     if log_path:
         log = spark.read.schema(THREAT_LOG_SCHEMA).parquet(log_path)
+    elif not model_path:
+        log = threat_log(spark, data_dir)
     else:
         parsed = ev.parse_events(tables.access_messages(spark, data_dir))
         start = instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(THREAT_TTL_SECONDS))
@@ -93,7 +106,7 @@ def blocklist_from_events(
     model_path: str | None = None,
     log_path: str | None = None,
 ) -> DataFrame:
-    """Addresses blocked at ``as_of`` according to the scored events, or to an existing threat log."""
+    """Addresses blocked at ``as_of`` according to the scored events."""
     return _live(spark, data_dir, as_of, BLOCKLIST_COLUMNS, model_path, log_path)
 
 
@@ -105,7 +118,7 @@ def blocked_now_newest_first(
     log_path: str | None = None,
 ) -> DataFrame:
     """Which addresses are blocked at ``as_of``, newest first: the latest flagged event per address,
-    from raw messages (or from an existing threat log), ranked."""
+    from the threat log of scored messages, ranked."""
     live = _live(spark, data_dir, as_of, BLOCKLIST_COLUMNS + ["http_method", "url_path"], model_path, log_path)
     ranked = global_rank(live, [F.col("flagged_at").desc(), F.col("source_ip").asc()])
     return ranked.select(
@@ -118,25 +131,28 @@ def threat_store_records(
 ) -> DataFrame:
     """Store entries for flagged events: 'threat:' key, JSON record with nulls, expiry.
 
-    The entries are also applied to the store's table form (the last entry per
-    key by flagged_at, then event id) at ``store_path``. Events are scored once:
-    both come from the entries as written.
+    The entries are also merged into the store's table form, the current table
+    at ``store_path``: each key keeps its last entry by flagged_at, then event id.
+    Events are scored once: both come from the entries as written.
     """
     flagged = threat_events(spark, data_dir, model_path)
     entries = replace_and_read(bl.store_entries(bl.threat_log(flagged)), version_path(spark, data_dir, "store_entries"))
-    replace_table(bl.latest_entries(entries), store_path or version_path(spark, data_dir, "threat_store"))
+    store = store_path or dataset_path(spark, data_dir, "threat_store")
+    replace_current(bl.latest_entries(entries.unionByName(read_current(spark, store, entries.schema))), store)
     return entries
 
 
 def event_publish(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish each cleanly parsed event as one JSON message (all ten fields, nulls kept)
-    to a message folder, and return the published messages."""
+    to a folder of text messages, and return the published messages."""
     prepare(spark)
     parsed = ev.parse_events(tables.access_messages(spark, data_dir), keep_payload=True)
     published = parsed.where(~F.col("is_corrupt") & has_text(F.col("payload"))).select(
-        "event_id", to_json_keep_nulls(F.struct(*[F.col(f) for f in EVENT_FIELDS])).alias("value")
+        F.col("event_id").alias("key"), to_json_keep_nulls(F.struct(*[F.col(f) for f in EVENT_FIELDS])).alias("value")
     )
-    return replace_and_read(published, out_path or version_path(spark, data_dir, "published"))
+    path = out_path or version_path(spark, data_dir, "published")
+    write_text_messages(published, path)
+    return read_text_messages(spark, path).select(F.col("key").cast("bigint").alias("event_id"), "value")
 
 
 def threat_feed_from_events(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.payload import corrupt_reason, has_text
 from trafficlens.operators import events as ev
-from trafficlens.plans.common import prepare, version_path
-from trafficlens.schemas import EVENT_FIELDS
+from trafficlens.plans.common import dataset_path, landed_bytes, prepare, up_to_date
+from trafficlens.schemas import EVENT_FIELDS, TYPED_EVENT_SCHEMA
 from trafficlens.sources import tables
+from trafficlens.sources.current import replace_current
 from trafficlens.sources.sinks import replace_and_read
 
 PARSED_COLUMNS = (
@@ -43,10 +44,10 @@ def land_typed_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     the quarantine of corrupt payloads, in one pass over the input.
 
     Both land in one Parquet table partitioned by ``part`` ('typed' or
-    'quarantine'); a corrupt message appears in both parts. Returns the written table.
+    'quarantine'); a corrupt message appears in both parts. It goes to ``out_dir`` or
+    replaces the data folder's current one. Returns the written table.
     """
     prepare(spark)
-    out = out_dir or version_path(spark, data_dir, "events")
     parsed = ev.parse_events(tables.access_messages(spark, data_dir), keep_payload=True)
     parts = F.when(F.col("is_corrupt"), F.array(F.lit("typed"), F.lit("quarantine"))).otherwise(F.array(F.lit("typed")))
     rows = parsed.withColumn("part", F.explode(parts))
@@ -54,7 +55,18 @@ def land_typed_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = rows.withColumn("payload", F.when(quarantine, F.col("payload"))).withColumn(
         "reason", F.when(quarantine, corrupt_reason(F.col("payload")))
     )
-    return replace_and_read(rows.select(*PARSED_COLUMNS, "payload", "reason", "part"), out, partition_by=["part"])
+    rows = rows.select(*PARSED_COLUMNS, "payload", "reason", "part")
+    if out_dir:
+        return replace_and_read(rows, out_dir, partition_by=["part"])
+    size = landed_bytes(spark, data_dir, "access_messages")
+    return replace_current(rows, dataset_path(spark, data_dir, "events"), ["part"], size)
+
+
+def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed events as stored by ``parse_access_events``; messages are parsed again only if new ones have landed."""
+    prepare(spark)
+    landed = up_to_date(spark, data_dir, "events", "access_messages", TYPED_EVENT_SCHEMA, lambda: land_typed_events(spark, data_dir))
+    return landed.where(F.col("part") == "typed").select(*PARSED_COLUMNS)
 
 
 def parse_access_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

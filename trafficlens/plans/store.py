@@ -11,6 +11,7 @@ from trafficlens.operators import store as st
 from trafficlens.plans.common import attach_one_row, dataset_path, instant, prepare, version_path
 from trafficlens.schemas import RECORD_FIELDS
 from trafficlens.sources import tables
+from trafficlens.sources.current import replace_current
 from trafficlens.sources.sinks import replace_and_read
 
 # DuckDB SQL statements of the store queries over the ``store_writes`` table, used
@@ -226,11 +227,10 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_state_compaction(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None
 ) -> DataFrame:
-    """The store's state at ``as_of``: one row per live key (any prefix), written as a
-    table of its own (or to ``out_path``, replacing what is there)."""
+    """The store's state at ``as_of``: one row per live key (any prefix), written in place
+    of the previous state, or of what is at ``out_path``."""
     state = st.live_state(_writes(spark, data_dir), instant(as_of))
-    path = out_path or version_path(spark, data_dir, "store_state")
-    return replace_and_read(state, path)
+    return replace_and_read(state, out_path) if out_path else replace_current(state, dataset_path(spark, data_dir, "store_state"))
 
 
 def _live_threats(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:

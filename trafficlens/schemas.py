@@ -59,6 +59,19 @@ STORE_WRITE_SCHEMA = T.StructType(
 )
 
 
+# Columns of the typed events table and the quarantine beside it.
+TYPED_EVENT_SCHEMA = T.StructType(
+    [
+        *MESSAGE_SCHEMA.fields[:-1],
+        *[T.StructField(f, T.IntegerType() if f in EVENT_INT_FIELDS else T.StringType()) for f in EVENT_FIELDS],
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("is_corrupt", T.BooleanType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("part", T.StringType()),
+    ]
+)
+
 # Columns of the threat log; only the streaming job's log has batch_id.
 THREAT_LOG_SCHEMA = T.StructType(
     [

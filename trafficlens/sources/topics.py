@@ -72,9 +72,20 @@ def read_landed_messages(spark: SparkSession, path: str, max_files_per_trigger:
     return read_landed_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def write_messages_batch(messages: DataFrame, path: str, kafka: dict | None = None) -> None:
-    """Publish (key, value) rows: to Kafka with ``kafka`` options, else as a Parquet folder."""
-    if kafka:
-        messages.select("key", "value").write.format("kafka").options(**kafka).save()
-    else:
-        messages.select("key", "value").write.mode("overwrite").parquet(path)
+def write_text_messages(messages: DataFrame, path: str) -> None:
+    """Write (key, value) messages as text, replacing what is at ``path``: a line each, the key, a tab and the value.
+
+    Neither may hold a line break and the key no tab; JSON never does.
+    """
+    messages.select(F.concat_ws("\t", F.col("key").cast("string"), "value")).write.mode("overwrite").text(path)
+
+
+def split_text_messages(lines: DataFrame) -> DataFrame:
+    """Key and value of text messages, other columns kept."""
+    others = [c for c in lines.columns if c != "value"]
+    return lines.select(F.substring_index("value", "\t", 1).alias("key"), F.expr("substring(value, instr(value, '\t') + 1)").alias("value"), *others)
+
+
+def read_text_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Key and value of the text messages below ``path``."""
+    return split_text_messages(spark.read.text(path))

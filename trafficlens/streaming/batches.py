@@ -9,12 +9,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Folders and batch ids that ``write_batch`` has written in this process.
+_written: set[tuple[str, int]] = set()
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows so that replaying the batch replaces them.
 
     Rows land in ``root/[<partitions>/]batch_id=<id>``; with ``partition_by``
     (for example a date) only the partitions this batch touches are replaced.
     """
+    _written.add((root, batch_id))
     if not partition_by:
         df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
         return
@@ -23,19 +28,37 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.partitionBy(*partition_by, "batch_id").parquet(root)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """All batches written below ``root`` (with their ``batch_id`` column).
+def drop_batches(spark: SparkSession, root: str, upto: int) -> None:
+    """Delete the batches up to ``upto`` below ``root`` that this process has written, dates or other partitions included.
+
+    Nothing may still need them. Batches of earlier processes stay.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for own in sorted(w for w in _written if w[0] == root and w[1] <= upto):
+        for pattern in (f"{root}/batch_id={own[1]}", f"{root}/*/batch_id={own[1]}"):
+            path = jvm.org.apache.hadoop.fs.Path(pattern)
+            files = path.getFileSystem(conf)
+            for found in files.globStatus(path) or ():
+                files.delete(found.getPath(), True)
+        _written.remove(own)
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str | None = None, source: str = "parquet") -> DataFrame:
+    """All batches written below ``root`` (with their ``batch_id`` column, which ``schema`` may leave out).
 
     With a schema, a folder that no batch has written to yet is an empty table; every other error is raised.
     """
-    reader = spark.read.schema(schema) if schema else spark.read
+    if schema is None:
+        return spark.read.load(root, source).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if "batch_id" not in fields.names:
+        fields = T.StructType([*fields, T.StructField("batch_id", T.LongType())])
     try:
-        df = reader.parquet(root)
+        return spark.read.schema(fields).format(source).load(root)
     except AnalysisException as error:
-        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        df = spark.createDataFrame([], schema)
-    return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        return spark.createDataFrame([], fields)
 
 
 def last_emission(updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -47,6 +47,10 @@ class DetectionPaths:
     def threat_log(self) -> str:
         return f"{self.root}/threat_log"
 
+    @property
+    def kept_threats(self) -> str:
+        return f"{self.root}/kept_threats"
+
     @property
     def summary(self) -> str:
         return f"{self.root}/batch_summary"

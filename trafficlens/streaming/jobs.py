@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.config import run_path, table_path
+from trafficlens.config import DEFAULT_AS_OF, run_path, table_path
 from trafficlens.functions.payload import has_text, to_json_keep_nulls
 from trafficlens.functions.rules import ATTACK_RULE_LABELS, is_threat_key
 from trafficlens.functions.timefmt import bucket_start
@@ -24,11 +25,12 @@ from trafficlens.plans.common import attach_one_row, prepare
 from trafficlens.plans.events import PARSED_COLUMNS
 from trafficlens.plans.labels import ALT_COLUMNS
 from trafficlens.plans.model import saved_model
-from trafficlens.schemas import ALT_MESSAGE_SCHEMA, EVENT_FIELDS, STORE_WRITE_SCHEMA, THREAT_LOG_SCHEMA
+from trafficlens.schemas import ALT_MESSAGE_SCHEMA, EVENT_FIELDS, STORE_WRITE_SCHEMA, THREAT_LOG_SCHEMA, TYPED_EVENT_SCHEMA
 from trafficlens.sources import tables
-from trafficlens.sources.topics import read_landed_messages, read_landed_stream
+from trafficlens.sources.topics import read_landed_messages, read_landed_stream, split_text_messages, write_text_messages
 from trafficlens.streaming import detection as det
 from trafficlens.streaming.batches import await_all, last_emission, read_batches, write_batch
+from trafficlens.streaming.retention import keep_live_threats
 from trafficlens.streaming.keyed_state import CHANGE_SCHEMA, latest_with_ttl
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -96,7 +98,8 @@ def stream_parse_events(
     root = run_path(spark, "stream_parse_events")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
     await_all(start_parse_events(src, root))
-    return read_batches(spark, f"{root}/events").drop("batch_id")
+    fields = [f for f in TYPED_EVENT_SCHEMA if f.name in PARSED_COLUMNS and f.name != "is_corrupt"]
+    return read_batches(spark, f"{root}/events", T.StructType(fields)).drop("batch_id")
 
 
 # -- second feed ---------------------------------------------------------------------------------
@@ -118,7 +121,8 @@ def stream_alt_normalise(
     root = run_path(spark, "stream_alt_normalise")
     src = _stream(spark, source_path or table_path(data_dir, "alt_messages"), ALT_MESSAGE_SCHEMA, max_files_per_trigger)
     await_all(start_alt_normalise(src, root))
-    return read_batches(spark, f"{root}/normalised").drop("batch_id")
+    schema = lb.parse_alt(spark.createDataFrame([], ALT_MESSAGE_SCHEMA)).select(*ALT_COLUMNS).schema
+    return read_batches(spark, f"{root}/normalised", schema).drop("batch_id")
 
 
 # -- publish -------------------------------------------------------------------------------------
@@ -134,7 +138,10 @@ def publishable(parsed_with_payload: DataFrame) -> DataFrame:
 def start_event_publish(
     messages: DataFrame, out_root: str, trigger: dict | None = None, kafka: dict | None = None
 ) -> StreamingQuery:
-    """Publish each event once: to Kafka with ``kafka`` options, else to ``out_root/messages``."""
+    """Publish each event: to Kafka with ``kafka`` options, else once each to text files below ``out_root/messages``.
+
+    A batch that is run again after a failure replaces its text files; to Kafka it may send messages again.
+    """
     out = publishable(ev.parse_events(messages, keep_payload=True)).select(
         F.col("event_id").cast("string").alias("key"), "value"
     )
@@ -146,7 +153,7 @@ def start_event_publish(
             .trigger(**(trigger or AVAILABLE_NOW))
             .start()
         )
-    return _start(out, "event_publish", lambda df, b: write_batch(df, f"{out_root}/messages", b), f"{out_root}/checkpoint", trigger)
+    return _start(out, "event_publish", lambda df, b: write_text_messages(df, f"{out_root}/messages/batch_id={b}"), f"{out_root}/checkpoint", trigger)
 
 
 def stream_event_publish(
@@ -156,7 +163,8 @@ def stream_event_publish(
     root = run_path(spark, "stream_event_publish")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
     await_all(start_event_publish(src, root))
-    return read_batches(spark, f"{root}/messages").select(F.col("key").cast("bigint").alias("event_id"), "value")
+    messages = split_text_messages(read_batches(spark, f"{root}/messages", "value string", "text"))
+    return messages.select(F.col("key").cast("bigint").alias("event_id"), "value")
 
 
 # -- counts --------------------------------------------------------------------------------------
@@ -177,7 +185,8 @@ def stream_ingest_rate(
     root = run_path(spark, "stream_ingest_rate")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
     await_all(start_ingest_rate(src, root))
-    return last_emission(read_batches(spark, f"{root}/updates"), ["bucket_start"]).select("bucket_start", "events")
+    updates = read_batches(spark, f"{root}/updates", "bucket_start timestamp, events bigint")
+    return last_emission(updates, ["bucket_start"]).select("bucket_start", "events")
 
 
 def start_attack_hits(
@@ -209,7 +218,8 @@ def stream_attack_hits(
     root = run_path(spark, "stream_attack_hits")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
     await_all(start_attack_hits(src, tables.sqli_signatures(spark, data_dir), root))
-    updates = read_batches(spark, f"{root}/updates")
+    schema = "bucket_start timestamp, source_ip string, rule_label string, hits bigint, flagged boolean"
+    updates = read_batches(spark, f"{root}/updates", schema)
     return last_emission(updates, ["bucket_start", "source_ip", "rule_label"]).select(
         "bucket_start", "source_ip", "rule_label", "hits", "flagged"
     )
@@ -318,6 +328,14 @@ def threat_detection_stream(
     return read_batches(spark, paths.threat_log, THREAT_LOG_SCHEMA).select(*THREAT_LOG_COLUMNS)
 
 
+def threat_log_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
+    """The threat log of the streaming detection job once expired threats are gone and its batches are merged."""
+    prepare(spark)
+    messages = _detection_source(spark, data_dir, None, None)
+    paths = run_detection(spark, messages, saved_model(spark, data_dir, model_path), run_path(spark, "threat_log_retention"))
+    return keep_live_threats(spark, paths, as_of).select(*THREAT_LOG_COLUMNS)
+
+
 def batch_summary(
     spark: SparkSession,
     data_dir: str,
@@ -330,7 +348,7 @@ def batch_summary(
     model = saved_model(spark, data_dir, model_path)
     root = run_path(spark, "batch_summary")
     paths = run_detection(spark, _detection_source(spark, data_dir, source_path, max_files_per_trigger), model, root)
-    return read_batches(spark, paths.summary).select("batch_id", "messages", "threats")
+    return read_batches(spark, paths.summary, "messages bigint, threats bigint").select("batch_id", "messages", "threats")
 
 
 def analytics_entry(
@@ -348,12 +366,13 @@ def analytics_entry(
     paths = run_detection(
         spark, _detection_source(spark, data_dir, source_path, max_files_per_trigger), model, root, with_profile=True
     )
-    return read_batches(spark, paths.summary).select("batch_id", "messages", "threats")
+    return read_batches(spark, paths.summary, "messages bigint, threats bigint").select("batch_id", "messages", "threats")
 
 
 # -- profiles ------------------------------------------------------------------------------------
 
 PROFILE_KEYS = ["window_start", "source_ip"]
+PROFILE_SCHEMA = "window_start timestamp, window_end timestamp, source_ip string, avg_response_size double, max_latency_ms int"
 PROFILE_COLUMNS = ("window_start", "window_end", "source_ip", "avg_response_size", "max_latency_ms")
 
 
@@ -367,7 +386,7 @@ def traffic_profile_stream(
     await_all(
         det.start_profile(src, f"{root}/updates", f"{root}/checkpoint")
     )
-    return last_emission(read_batches(spark, f"{root}/updates"), PROFILE_KEYS).select(*PROFILE_COLUMNS)
+    return last_emission(read_batches(spark, f"{root}/updates", PROFILE_SCHEMA), PROFILE_KEYS).select(*PROFILE_COLUMNS)
 
 
 def processing_time_profile_stream(
@@ -378,7 +397,7 @@ def processing_time_profile_stream(
     root = run_path(spark, "processing_time_profile_stream")
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
     await_all(det.start_profile(src, f"{root}/updates", f"{root}/checkpoint", time_col="processing_time"))
-    return last_emission(read_batches(spark, f"{root}/updates"), PROFILE_KEYS).select(*PROFILE_COLUMNS)
+    return last_emission(read_batches(spark, f"{root}/updates", PROFILE_SCHEMA), PROFILE_KEYS).select(*PROFILE_COLUMNS)
 
 
 LATE_COUNTS = "input_rows bigint, dropped_events bigint, newest_us bigint"
