@@ -267,3 +267,52 @@ def test_scores_pass_through_domains_without_pages_and_long_chains(spark):
     rules = spark.createDataFrame([("net/es/", "block")], "rule string, verdict string")
     found = urls.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
     assert len(found) == 20 and {r["verdict"] for r in found} == {"block"}
+
+
+def test_stray_links_and_shared_domains_spread_no_distrust(spark):
+    # Made-up pages: a site with one bad link among many, a link farm, and strangers under one domain for everybody.
+    link = lambda host, times=1: f'<a href="https://{host}/">x</a>' * times
+    pages = spark.createDataFrame([
+        (1, "https://bad.net/es/", ""), (2, "https://big.org/", link("bad.net") + link("neutral.org", 500)), (3, "https://neutral.org/", ""),
+        (4, "https://farm.io/", link("bad.net", 3) + link("neutral.org", 2)), (5, "https://bad.azure.net/es/", ""), (6, "https://good.azure.net/", ""),
+        (7, "https://farm2.io/", link("farm.io")), (8, "https://bad.net/", ""), (9, "https://www.bad.net/", ""),
+    ], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("net/es/", "block")], "rule string, verdict string")
+    found = {r["page_id"]: r["verdict"] for r in urls.judge(pages, rules).collect()}
+    assert {i for i, verdict in found.items() if verdict == "block"} == {1, 4, 5, 7, 8, 9}
+
+
+def test_spread_scores_are_personalised_pagerank(spark):
+    rng = random.Random(6)
+    links = Counter((rng.randrange(12), rng.randrange(12)) for _ in range(40))
+    links = {(a, b): n for (a, b), n in links.items() if a != b}
+    seeds = {"trust": {0: 2, 3: 1}, "distrust": {5: 1}}
+    found = urls.spread_scores(
+        spark.createDataFrame([(f"h{a}", f"h{b}", n) for (a, b), n in links.items()], "from string, to string, links long"),
+        spark.createDataFrame([(kind, f"h{h}", n) for kind, hosts in seeds.items() for h, n in hosts.items()], "kind string, host string, weight long"),
+    ).collect()
+    for kind, edges in (("trust", links), ("distrust", {(b, a): n for (a, b), n in links.items()})):
+        out = Counter()
+        for (a, _), n in edges.items():
+            out[a] += n
+        start = {h: n / sum(seeds[kind].values()) for h, n in seeds[kind].items()}
+        scores = dict(start)
+        for _ in range(200):
+            after = {h: (1 - urls.DAMPING) * s for h, s in start.items()}
+            for (a, b), n in edges.items():
+                after[b] = after.get(b, 0) + urls.DAMPING * scores.get(a, 0) * n / out[a]
+            scores = after
+        assert {r["host"]: r[kind] for r in found if r[kind]} == {f"h{h}": pytest.approx(s, rel=0.02) for h, s in scores.items() if s}
+
+
+def test_any_stretch_of_a_mix_holds_the_sources_by_weight(spark):
+    rows = [(i, "abc"[i % 3], 50) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    pieces, sources = mixing.mix(df, mixing.cycle(5, 2, 1), share=0.9, repeats=2.0, block_words=100)
+    wanted = {r["source"]: r["target"] for r in sources.collect()}
+    order = sorted(pieces.groupBy("position", "source").agg(F.sum("words").alias("words")).collect())
+    for start in range(0, len(order) - 200, 100):
+        words = Counter()
+        for r in order[start : start + 200]:
+            words[r["source"]] += r["words"]
+        assert all(abs(words[s] / sum(words.values()) - n / sum(wanted.values())) < 0.03 for s, n in wanted.items())

@@ -10,16 +10,17 @@ from trafficlens.llm.frames import read, spread_key, stored, with_running_sum, w
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of one and a half times all documents takes of each document.
+    """How many words a mix of one and a half times all documents takes of each document, and where it begins it.
 
-    Sources in order weigh 5, 2, 1, repeating; no document is taken more than twice.
+    Sources in order weigh 5, 2, 1, repeating; no document is taken more than twice. ``position`` is the first slot of
+    the schedule that holds words of the document.
     """
     documents = stored(read(spark, data_dir, "documents", "doc_id", "source", "text").select("doc_id", "source", word_count(F.col("text")).alias("size")))
     pieces, sources = mixing.mix(documents, mixing.cycle(5, 2, 1), share=1.5, repeats=2.0)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.min("position").alias("position"))
     sources = sources.select(F.col("source").alias("name"), F.col("size").alias("source_size"), "target")
     rows = documents.join(sources, F.col("source").eqNullSafe(F.col("name"))).join(taken, "doc_id", "left")
-    return rows.select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return rows.select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "position")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Judge pages by URL rules, and hosts without a rule by trust and distrust that spread over the link graph.
 
 Trust starts at hosts with allowed pages and follows links; distrust starts at hosts with blocked pages and runs
-against them, since a host that links to bad ones is suspect. Both are personalised PageRank.
+against them, since a host that links to bad ones is suspect. Both are personalised PageRank. A host is not judged by
+a few stray links, though: part of its links must lead to suspects.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from trafficlens.llm.frames import stored
 
 DAMPING = 0.85
+#: The least part of a host's links that must lead to suspect hosts before it is suspect itself.
+SUSPECT_LINKS = 0.1
 #: Scores have settled when none changes by more than this part of itself between two writes.
 SETTLED = 1e-3
 #: Rounds after which the scores are written, so that plans stay short and lost executors cost little.
@@ -42,12 +45,15 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts: from, to, and the number of links, from each page's host and linked ones.
 
     A host and the domain right above it count as linked both ways, and so do that domain and the next one above, up
-    to the last with two labels. Numeric addresses have no domains.
+    to the last that has pages or is linked to. Hosts that only share a domain where anyone can register names are
+    strangers: nothing ties them. Numeric addresses have no domains.
     """
     found = pages.select("host", F.explode("linked").alias("to"))
     named = pages.select("host").union(found.select("to")).distinct().where(~F.col("host").rlike(r"\.[0-9]+(:[0-9]*)?$"))
     below = named.select(F.explode(domains(F.col("host"))).alias("host")).distinct()
     above = below.select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("to"))
+    higher = above.withColumn("up", F.explode(domains(F.col("to"))))
+    above = higher.join(named.select(F.col("host").alias("up")), "up", "left_semi").select("host", "to").distinct()
     above = above.unionByName(above.select(F.col("to").alias("host"), F.col("host").alias("to")))
     links = found.unionByName(above).where("host <> '' AND to <> '' AND host <> to")
     return links.groupBy(F.col("host").alias("from"), "to").agg(F.count("*").alias("links"))
@@ -75,13 +81,23 @@ def spread_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return scores.groupBy("host").agg(by_kind("trust"), by_kind("distrust"))
 
 
+def suspects(links: DataFrame, scores: DataFrame, seeds: DataFrame, threshold: float) -> DataFrame:
+    """Hosts whose distrust outweighs their trust, if they are seeds of distrust or link to such hosts often enough."""
+    doubted = scores.where(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))).select("host")
+    to_doubted = links.join(doubted.select(F.col("host").alias("to"), F.lit(True).alias("doubted")), "to", "left")
+    part = F.sum(F.when(F.col("doubted"), F.col("links")).otherwise(0)) / F.sum("links")
+    minded = to_doubted.groupBy(F.col("from").alias("host")).agg(part.alias("part")).where(F.col("part") >= SUSPECT_LINKS).select("host")
+    return doubted.join(minded.unionByName(seeds.where("kind = 'distrust'").select("host")).distinct(), "host", "left_semi")
+
+
 def judge(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Judge every page: page_id, host, path, rule, trust, distrust and verdict (allow or block).
 
     ``pages`` has page_id, url and html, each of which may be null; other columns are ignored. ``rules`` has rule
     (domain and start of the path, as in ``example.com/en/``) and verdict; it holds for the domain's subdomains,
     and the longest that fits wins. Without a rule a page is blocked if distrust makes up more than ``threshold``
-    of its host's scores; a host that neither score reaches, or a page without host, is allowed.
+    of its host's scores, and the host has blocked pages itself or at least ``SUSPECT_LINKS`` of its links lead to
+    hosts like that. A host that neither score reaches, or a page without host, is allowed.
     """
     host, path = host_and_path(F.col("url"))
     pages = stored(pages.select("page_id", host.alias("host"), path.alias("path"), linked_hosts(F.col("html")).alias("linked")))
@@ -93,7 +109,9 @@ def judge(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> DataFra
     ruled = pages.join(known, "host", "left").withColumn("fit", F.when(F.size("rules") > 0, F.try_element_at(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"])), F.lit(1))))
     ruled = ruled.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.col("fit.ruling").alias("ruling"))
     seeds = ruled.where("ruling IS NOT NULL AND host <> ''").groupBy(F.when(F.col("ruling") == "allow", "trust").otherwise("distrust").alias("kind"), "host").agg(F.count("*").alias("weight"))
-    scores = spread_scores(host_links(pages), seeds)
+    links, seeds = stored(host_links(pages)), stored(seeds)
+    scores = stored(spread_scores(links, seeds))
+    scores = scores.join(suspects(links, scores, seeds, threshold).withColumn("suspect", F.lit(True)), "host", "left")
     judged = ruled.join(scores, "host", "left").withColumns({k: F.coalesce(k, F.lit(0.0)) for k in ("trust", "distrust")})
-    suspect = F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))
+    suspect = F.coalesce("suspect", F.lit(False))
     return judged.select("page_id", "host", "path", "rule", "trust", "distrust", F.coalesce("ruling", F.when(suspect, "block").otherwise("allow")).alias("verdict"))
