@@ -20,8 +20,12 @@ def sliding_profile(
     Windows are epoch-aligned and half-open; with a 10 s length and a 5 s slide
     every event lies in two of them. Rows without a time are left out; a null
     source_ip is a group of its own. Partial aggregation runs before the
-    shuffle, so a flooding address is combined map-side.
+    shuffle, so a flooding address is combined map-side. A table's events are
+    first combined per slide, so each of them enters one group and not one for
+    every window; streams, which allow one aggregation here, do without.
     """
+    if not events.isStreaming:
+        return _combined_slides(events, time_col, length, slide)
     return (
         events.where(F.col(time_col).isNotNull())
         .groupBy(F.window(time_col, length, slide).alias("w"), "source_ip")
@@ -36,6 +40,17 @@ def sliding_profile(
     )
 
 
+def _combined_slides(events: DataFrame, time_col: str, length: str, slide: str) -> DataFrame:
+    """The sliding profile from sums per slide; the length is a multiple of the slide."""
+    slides = events.where(F.col(time_col).isNotNull()).groupBy(F.window(time_col, slide).alias("s"), "source_ip").agg(
+        F.sum("response_size").alias("size"), F.count("response_size").alias("sizes"), F.max("latency_ms").alias("latency")
+    )
+    windows = slides.groupBy(F.window(F.col("s.start"), length, slide).alias("w"), "source_ip").agg(
+        F.try_divide(F.sum("size"), F.sum("sizes")).alias("avg_response_size"), F.max("latency").alias("max_latency_ms")
+    )
+    return windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "source_ip", "avg_response_size", "max_latency_ms")
+
+
 def address_entropy(
     events: DataFrame, time_col: str, length: str = PROFILE_LENGTH, slide: str = PROFILE_SLIDE
 ) -> DataFrame:
