@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.config import DEFAULT_AS_OF, DEFAULT_LOG_END, DEFAULT_LOG_START
 from trafficlens.operators import reports
 from trafficlens.operators import store as st
+from trafficlens.operators.ranges import smallest_ranges
 from trafficlens.plans.common import attach_one_row, dataset_path, instant, prepare, version_path
 from trafficlens.schemas import RECORD_FIELDS
 from trafficlens.sources import tables
@@ -366,3 +367,8 @@ def threat_feed_view(
     live = st.with_record_fields(_live_threats(spark, data_dir, as_of))
     return reports.threat_feed(live, time_zone)
 
+
+
+def firewall_ranges(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The blocked addresses as the fewest network ranges, since firewalls hold a limited number of rules."""
+    return smallest_ranges(blocked_ips_api(spark, data_dir, as_of).select("source_ip"))
