@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.functions.patterns import contains_any
 from trafficlens.functions.payload import CORRUPT_FIELD, corrupt_reason, parsed_fields
 from trafficlens.functions.rules import ATTACK_RULE_LABELS, NORMAL, alt_attack_label, rule_label
 from trafficlens.functions.timefmt import bucket_start, parse_iso_instant
@@ -17,13 +18,6 @@ def load_patterns(signatures: DataFrame) -> list[str]:
     return sorted(r["pattern"] for r in rows)
 
 
-def contains_any(text: Column, patterns: list[str]) -> Column:
-    """Whether ``text`` holds one of the patterns, literally; null for a null text."""
-    if not patterns:
-        return F.lit(False)
-    return F.exists(F.array(*map(F.lit, patterns)), lambda pattern: text.contains(pattern))
-
-
 def with_rule_label(events: DataFrame, signatures: DataFrame) -> DataFrame:
     """Adds ``rule_label``: SQLi, Brute Force, DDoS or Normal, first matching rule wins.
 
