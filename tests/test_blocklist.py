@@ -71,3 +71,17 @@ def test_feed_from_events_matches_blocklist(spark):
     blocked = detection.blocked_now_newest_first(spark, folder).orderBy("rank").collect()
     assert [(r["rank"], r["source_ip"], r["event_id"]) for r in feed] == [(r["rank"], r["source_ip"], r["event_id"]) for r in blocked]
     assert all(r["confidence"].endswith("%") and r["time_of_day"] == r["event_time"].strftime("%H:%M:%S") for r in feed)
+
+
+def test_newest_threat_per_slice_blocks_the_same(spark):
+    # Made-up threats: one address floods, others come now and then, and some rows have no address or no time.
+    rows = [(i, "flood" if i % 3 else f"rare{i % 7}", i * 2) for i in range(600)] + [(600, None, 5), (601, "rare1", None)]
+    log = spark.createDataFrame(rows, "event_id long, source_ip string, second int").select(
+        "event_id", "source_ip", F.timestamp_seconds("second").alias("flagged_at"), F.timestamp_seconds(F.col("second") + 60).alias("expires_at")
+    )
+    newest = bl.latest_per_slice(log, 10)
+    assert newest.where("source_ip = 'flood'").count() == 120 and newest.columns == log.columns
+    for second in (9, 209, 1199, 1239):  # the last second of a slice
+        as_of = F.timestamp_seconds(F.lit(second))
+        live = [{tuple(r) for r in bl.live_blocklist(t, as_of, ["source_ip", "event_id", "expires_at"]).collect()} for t in (log, newest)]
+        assert live[0] == live[1] and live[0]

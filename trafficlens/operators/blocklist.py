@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trafficlens.config import THREAT_TTL_SECONDS
 from trafficlens.functions.payload import to_json_keep_nulls
 from trafficlens.functions.rules import threat_key
-from trafficlens.functions.timefmt import add_seconds
+from trafficlens.functions.timefmt import add_seconds, bucket_start
 from trafficlens.schemas import EVENT_FIELDS, RECORD_FIELDS
 
 THREAT_LOG_COLUMNS = (
@@ -52,6 +52,19 @@ def latest_per_address(log: DataFrame, as_of: Column, columns: list[str]) -> Dat
     return latest.select("source_ip", *[F.col(f"_r.{c}").alias(c) for c in columns if c != "source_ip"])
 
 
+def latest_per_slice(log: DataFrame, slice_seconds: int) -> DataFrame:
+    """Per address and time slice, the flagged row with the greatest (flagged_at, event_id).
+
+    As long as a block lasts no shorter than a slice, the rows left out change neither when an address is blocked nor
+    by what, slice by slice. Rows without an address or a time are left out too. A flood is reduced before the shuffle.
+    """
+    timed = log.where("source_ip IS NOT NULL AND flagged_at IS NOT NULL")
+    latest = timed.groupBy("source_ip", bucket_start(F.col("flagged_at"), slice_seconds)).agg(
+        F.max_by(F.struct(*log.columns), F.struct("flagged_at", "event_id")).alias("latest")
+    )
+    return latest.select("latest.*")
+
+
 def live_blocklist(log: DataFrame, as_of: Column, columns: list[str], ttl_seconds: int | None = None) -> DataFrame:
     """Addresses blocked at ``as_of``: the latest entry per address, if not yet expired.
 

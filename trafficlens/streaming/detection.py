@@ -6,11 +6,13 @@ checkpoint:
 * detection: every micro-batch is scored with the saved forest (loaded once
   at start); flagged events go to the threat log (partitioned by date, then
   batch id), one audit line per flagged event goes to the audit sink, and the
-  batch's message and threat counts go to the batch summary. All three writes
+  batch's message and threat counts go to the batch summary. All writes
   replace the batch's own folder, so a replayed batch leaves one copy.
-* blocklist: follows the threat log and keeps the flagged events keyed by
-  source address in streaming state with a 300 s time-to-live, emitted as a
-  change log (messages are parsed and scored once, by the detection query).
+* blocklist: follows the newest threat of each address and ten seconds, which
+  the detection query picks from every batch, and keeps it keyed by source
+  address in streaming state with a 300 s time-to-live, emitted as a change log
+  (messages are parsed and scored once, and a flood reaches the state function
+  as a few rows).
 * profile: per address, mean size and largest latency in sliding windows
   under an event-time watermark, in update mode.
 """
@@ -37,6 +39,10 @@ from trafficlens.streaming.batches import write_batch
 from trafficlens.streaming.keyed_state import latest_with_ttl
 
 
+# Of an address's threats in one batch, the newest in each slice of this length goes to the blocklist.
+BLOCK_SLICE_SECONDS = 10
+
+
 @dataclass(frozen=True)
 class DetectionPaths:
     """Where the detection job writes; all below one shared folder."""
@@ -47,6 +53,10 @@ class DetectionPaths:
     def threat_log(self) -> str:
         return f"{self.root}/threat_log"
 
+    @property
+    def newest_threats(self) -> str:
+        return f"{self.root}/newest_threats"
+
     @property
     def kept_threats(self) -> str:
         return f"{self.root}/kept_threats"
@@ -87,6 +97,8 @@ def _detection_batch(model: PipelineModel, paths: DetectionPaths, ttl_seconds: i
             write_batch(summary, paths.summary, batch_id)
             flagged = bl.threat_log(batch.where(F.col("is_threat") == 1), ttl_seconds)
             write_batch(flagged.withColumn("flag_date", F.to_date("flagged_at")), paths.threat_log, batch_id, ["flag_date"])
+            slice_seconds = max(1, min(BLOCK_SLICE_SECONDS, ttl_seconds))
+            write_batch(bl.latest_per_slice(flagged, slice_seconds), paths.newest_threats, batch_id)
             lines = flagged.select(
                 "event_id",
                 "source_ip",
@@ -134,8 +146,8 @@ def flagged_writes(log: DataFrame) -> DataFrame:
     )
 
 
-def threat_log_stream(spark: SparkSession, paths: DetectionPaths) -> DataFrame:
-    """The detection job's threat log folder, read as a stream of flagged events.
+def newest_threats_stream(spark: SparkSession, paths: DetectionPaths) -> DataFrame:
+    """The newest threats of every detection batch, read as a stream.
 
     A replayed detection batch rewrites its own folder; the rewritten files
     are read again, which the keyed state ignores (a write is applied only if
@@ -143,13 +155,13 @@ def threat_log_stream(spark: SparkSession, paths: DetectionPaths) -> DataFrame:
     skipped.
     """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(paths.threat_log)
+    path = jvm.org.apache.hadoop.fs.Path(paths.newest_threats)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return (
         spark.readStream.schema(THREAT_LOG_SCHEMA)
         .option("ignoreMissingFiles", "true")
-        .option("basePath", paths.threat_log)
-        .parquet(paths.threat_log)
+        .option("basePath", paths.newest_threats)
+        .parquet(paths.newest_threats)
     )
 
 
@@ -162,10 +174,10 @@ def start_blocklist(
 ) -> StreamingQuery:
     """Start the blocklist query: the latest flagged record per address with its TTL, as a change log.
 
-    It follows the threat log that the detection query writes, so each
-    message is parsed and scored once, by the detection query.
+    It follows what the detection query writes, so each message is parsed and
+    scored once, by the detection query.
     """
-    changes = latest_with_ttl(flagged_writes(threat_log_stream(spark, paths)), watermark_delay)
+    changes = latest_with_ttl(flagged_writes(newest_threats_stream(spark, paths)), watermark_delay)
     return (
         changes.writeStream.queryName(name)
         .foreachBatch(lambda df, batch_id: write_batch(df, paths.blocklist, batch_id))

@@ -285,8 +285,8 @@ def run_detection(
     if with_profile:
         queries.append(det.start_profile(messages, paths.profile, paths.checkpoint("profile")))
     await_all(*queries)
-    # The blocklist follows the threat log; with a drain-and-stop trigger it
-    # runs once the log is complete.
+    # The blocklist follows the detection query; with a drain-and-stop trigger
+    # it runs once that one is done.
     await_all(det.start_blocklist(spark, paths))
     return paths
 

@@ -35,12 +35,13 @@ def keep_live_threats(spark: SparkSession, paths: DetectionPaths, as_of: str) ->
     """Drop the threats that have expired by ``as_of``, or never block, from the stored log, and merge the rest.
 
     Returns the log after that. If the job fails, the old log stays as it is. Merged batches that this process wrote
-    are deleted, so queries that follow the log must have read them; those of earlier processes are no longer read and
+    are deleted, so the blocklist query must have read them; those of earlier processes are no longer read and
     can be deleted by hand. A batch still being written is left for the next time.
     """
     done = finished_batches(spark, paths.checkpoint("detection"))
     live = stored_threats(spark, paths).where((F.col("batch_id") < done) & (F.col("expires_at") > instant(as_of)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     replace_current(live.coalesce(tasks), paths.kept_threats, mark=done)
-    drop_batches(spark, paths.threat_log, done - 1)
+    for folder in (paths.threat_log, paths.newest_threats):
+        drop_batches(spark, folder, done - 1)
     return stored_threats(spark, paths)
