@@ -38,23 +38,19 @@ def with_min_hits(labelled: DataFrame, min_hits: int = 20, bucket_seconds: int =
     hits counts rows of the same address, rule label and time bucket. Counts
     are aggregated map-side and joined back, so a flooding address is never a
     single sort partition (adaptive skew-join splitting handles the join).
+    Only attack rows are joined; the others, most of the traffic, pass through
+    without a shuffle. ``labelled`` is read three times, so hand over a stored
+    table.
     """
-    keyed = labelled.withColumn("bucket_start", bucket_start(F.col("event_time"), bucket_seconds)).withColumn(
-        "_counted",
-        F.col("rule_label").isin(*ATTACK_RULE_LABELS) & F.col("source_ip").isNotNull() & F.col("event_time").isNotNull(),
-    )
+    keyed = labelled.withColumn("bucket_start", bucket_start(F.col("event_time"), bucket_seconds))
+    is_attack = F.coalesce(F.col("rule_label").isin(*ATTACK_RULE_LABELS), F.lit(False))
+    is_hit = is_attack & F.col("source_ip").isNotNull() & F.col("event_time").isNotNull()
     keys = ["source_ip", "rule_label", "bucket_start"]
-    counts = keyed.where("_counted").groupBy(*keys).agg(F.count(F.lit(1)).alias("_hits"))
-    joined = keyed.join(counts, keys, "left")
-    hits = F.when(F.col("_counted"), F.col("_hits"))
-    return (
-        joined.withColumn("hits", hits.cast("bigint"))
-        .withColumn(
-            "attack_label",
-            F.when(F.col("hits") >= min_hits, F.col("rule_label")).otherwise(F.lit(NORMAL)),
-        )
-        .drop("_hits", "_counted")
-    )
+    hits = keyed.where(is_hit)
+    counted = hits.join(hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits")), keys)
+    repeated = F.when(F.col("hits") >= min_hits, F.col("rule_label")).otherwise(F.lit(NORMAL))
+    others = keyed.where(~is_hit).withColumn("hits", F.lit(None).cast("bigint"))
+    return counted.withColumn("attack_label", repeated).unionByName(others.withColumn("attack_label", F.lit(NORMAL)))
 
 
 def label_agreement(pairs: DataFrame) -> DataFrame:

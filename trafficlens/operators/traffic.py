@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.config import checkpoint_root
 from trafficlens.functions.formatting import fixed
 from trafficlens.operators.sequence import running_total
 
@@ -87,7 +88,8 @@ def arrival_rate(rows: DataFrame, time_col: str, seconds: int = 5) -> DataFrame:
     divided by the seconds from the first bucket's start to this bucket's end.
     """
     spark = rows.sparkSession
-    counts = bucket_counts(rows, time_col, seconds)
+    checkpoint_root(spark)
+    counts = bucket_counts(rows, time_col, seconds).checkpoint()  # read again below, so the rows are counted once
     bounds = counts.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame(

@@ -241,9 +241,9 @@ def _live_threats(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
 
 def active_threats_api(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every live threat record at ``as_of`` with the record fields and their count."""
-    live = st.with_record_fields(_live_threats(spark, data_dir, as_of))
+    live = _live_threats(spark, data_dir, as_of)
     counted = attach_one_row(live, live.agg(F.count(F.lit(1)).alias("active_count")))
-    return counted.select("key", *RECORD_OUTPUT, "written_at", "expires_at", "active_count")
+    return st.with_record_fields(counted).select("key", *RECORD_OUTPUT, "written_at", "expires_at", "active_count")
 
 
 def active_threat_count(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -348,6 +348,7 @@ def block_audit_lines(spark: SparkSession, data_dir: str, out_path: str | None =
         "ml_score",
         reports.audit_line(F.col("source_ip"), F.col("attack_type"), F.col("ml_score")).alias("line"),
     )
+    lines = replace_and_read(lines, version_path(spark, data_dir, "audit_lines"))  # decoded once, for the sink and the result
     path = out_path or dataset_path(spark, data_dir, "audit_log")
     lines.select("line").write.mode("append").text(path)
     return lines
