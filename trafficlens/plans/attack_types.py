@@ -17,8 +17,10 @@ from trafficlens.sources.sinks import replace_and_read
 def described_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean event once, with the signs that the model judges it by."""
     prepare(spark)
-    events = ev.parse_events(tables.access_messages(spark, data_dir)).where("NOT is_corrupt").dropDuplicates(["event_id"])
-    return at.with_history(at.with_event_signs(events, tables.sqli_signatures(spark, data_dir)))
+    events = ev.parse_events(tables.access_messages(spark, data_dir)).where("NOT is_corrupt")
+    signs = at.with_event_signs(events, tables.sqli_signatures(spark, data_dir)).select("event_id", "source_ip", "event_time", "attack_type", *at.EVENT_SIGNS)
+    # Stored, since the history reads it twice.
+    return at.with_history(replace_and_read(signs.dropDuplicates(["event_id"]), version_path(spark, data_dir, "event_signs")))
 
 
 def attack_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
