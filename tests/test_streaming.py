@@ -7,6 +7,7 @@ import json
 import os
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,7 @@ from trafficlens.sources.topics import read_landed_messages, read_landed_stream
 from trafficlens.streaming import detection as det
 from trafficlens.streaming import jobs
 from trafficlens.streaming.batches import await_all, last_emission, read_batches
+from trafficlens.streaming.keyed_state import _latest_with_ttl
 
 
 def _stage(table: pa.Table, folder: str, parts: int, order: str) -> list[str]:
@@ -251,3 +253,14 @@ def test_late_events_are_counted_one_by_one(spark, tmp_path):
     counts = jobs.late_event_drops(spark, str(tmp_path), source_path=str(tmp_path / "src"), max_files_per_trigger=1)
     # The watermark is 90 from the third batch on and 290 for the fifth.
     assert sorted(tuple(r) for r in counts.collect()) == [(0, 2, 0), (1, 3, 0), (2, 13, 12), (3, 1, 0), (4, 4, 2)]
+
+
+def test_a_key_without_a_newer_write_gives_no_frame():
+    class State:
+        exists, hasTimedOut, get = True, False, (10, 5, "value", None, False)
+
+        def update(self, value):
+            assert value == self.get
+
+    old = pd.DataFrame({"clock": [pd.NaT], "ts": [pd.Timestamp(10, unit="us")], "seq": [5], "value": ["repeated"], "ttl_s": [None]})
+    assert list(_latest_with_ttl(("threat:a",), iter([old]), State())) == []

@@ -35,16 +35,17 @@ STATE_SCHEMA = "ts_us long, seq long, value string, expires_us long, tombstone b
 _US = 1_000_000
 
 
-def _ts(us):
-    return None if us is None else pd.Timestamp(us * 1000)
+_COLUMNS = ["key", "change_at", "change", "seq", "value", "ts", "expires_at"]
 
 
-_COLUMNS = ["key", "change_at", "change", "seq", "value", "ts", "expires_at"]
+def _time(us: int | None) -> pd.Timestamp | None:
+    return None if us is None else pd.Timestamp(us, unit="us")
 
 
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    """Change rows as a frame; ids stay exact 64-bit integers (no float detour for nulls)."""
-    return pd.DataFrame({c: pd.Series([r[c] for r in rows], dtype=object) for c in _COLUMNS})
+def _frame(changes: list[tuple]) -> pd.DataFrame:
+    """Changes as a frame; ids stay exact 64-bit integers (no float detour for nulls)."""
+    rows = [(key, _time(at), change, seq, value, _time(ts), _time(expires)) for key, at, change, seq, value, ts, expires in changes]
+    return pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
 
 
 def _wake_at_expiry(state: GroupState, expires_us: int | None) -> None:
@@ -56,68 +57,51 @@ def _wake_at_expiry(state: GroupState, expires_us: int | None) -> None:
         state.setTimeoutTimestamp(max(-(-expires_us // 1000), state.getCurrentWatermarkMs() + 1))
 
 
+def _writes(batches: Iterator[pd.DataFrame]) -> list[tuple]:
+    """The writes among a key's rows as ``(ts, seq, value, ttl_s)``, oldest first; a null value or lifetime is None."""
+    writes = []
+    for batch in batches:
+        is_write = np.isnat(batch["clock"].to_numpy("datetime64[us]"))
+        times = batch["ts"].to_numpy("datetime64[us]")[is_write].astype("int64").tolist()
+        seqs = batch["seq"].to_numpy()[is_write].tolist()
+        values = [value if isinstance(value, str) else None for value in batch["value"].to_numpy()[is_write]]
+        ttls = [None if ttl is None or ttl != ttl else int(ttl) for ttl in batch["ttl_s"].to_numpy()[is_write].tolist()]
+        writes.extend(zip(times, seqs, values, ttls))
+    writes.sort(key=lambda write: write[:2])
+    return writes
+
+
 def _latest_with_ttl(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one key's writes to its state. Most keys have few, so rows are handled as plain values, not as frames."""
     k = key[0]
     if state.hasTimedOut:
-        ts_us, seq, value, exp_us, tombstone = state.get
-        out = []
-        if not tombstone and exp_us is not None:
-            out.append(
-                {"key": k, "change_at": _ts(exp_us), "change": "expire", "seq": None, "value": None, "ts": None, "expires_at": _ts(exp_us)}
-            )
-        state.update((ts_us, seq, None, None, True))
-        yield _frame(out)
+        ts, seq, _, expires, tombstone = state.get
+        state.update((ts, seq, None, None, True))
+        if not tombstone and expires is not None:
+            yield _frame([(k, expires, "expire", None, None, None, expires)])
         return
 
-    rows = pd.concat([b[b["clock"].isna()] for b in batches], ignore_index=True)
-    ts = rows["ts"].astype("int64") // 1000  # microseconds
-    rows = rows.assign(_ts=ts, _seq=rows["seq"].astype("int64")).sort_values(["_ts", "_seq"], kind="stable")
-    cur = state.get if state.exists else None
-    if cur is not None:
-        newer = (rows["_ts"] > cur[0]) | ((rows["_ts"] == cur[0]) & (rows["_seq"] > cur[1]))
-        rows = rows[newer]
-    # A repeat of the same (ts, seq) is not newer than its first copy.
-    rows = rows[~rows.duplicated(["_ts", "_seq"], keep="first")]
-    if rows.empty:
-        if cur is not None:
-            _wake_at_expiry(state, cur[3])
-        yield _frame([])
-        return
-    n = len(rows)
-    t = rows["_ts"].to_numpy()
-    q = rows["_seq"].to_numpy()
-    values = rows["value"].to_numpy(dtype=object)
-    is_delete = pd.isna(rows["value"]).to_numpy()
-    ttl = rows["ttl_s"].to_numpy(dtype="float64")
-    exp = np.where(np.isnan(ttl) | is_delete, np.nan, t + np.nan_to_num(ttl) * _US)
-    # The state each write finds: the previous write of this batch, or the stored state.
-    prev_live = np.empty(n, dtype=bool)
-    prev_exp = np.empty(n, dtype="float64")
-    prev_live[1:] = ~is_delete[:-1]
-    prev_exp[1:] = exp[:-1]
-    if cur is None or cur[4]:
-        prev_live[0], prev_exp[0] = False, np.nan
-    else:
-        prev_live[0], prev_exp[0] = True, (np.nan if cur[3] is None else float(cur[3]))
-    expired_before = prev_live & ~np.isnan(prev_exp) & (prev_exp <= t)
-    live_at = prev_live & (np.isnan(prev_exp) | (t < prev_exp))
-    out = []
-    for i in np.flatnonzero(expired_before):
-        e = int(prev_exp[i])
-        out.append({"key": k, "change_at": _ts(e), "change": "expire", "seq": None, "value": None, "ts": None, "expires_at": _ts(e)})
-    for i in np.flatnonzero(is_delete & live_at):
-        out.append({"key": k, "change_at": _ts(int(t[i])), "change": "delete", "seq": int(q[i]), "value": None, "ts": _ts(int(t[i])), "expires_at": None})
-    for i in np.flatnonzero(~is_delete):
-        e = None if np.isnan(exp[i]) else int(exp[i])
-        out.append(
-            {"key": k, "change_at": _ts(int(t[i])), "change": "upsert", "seq": int(q[i]), "value": values[i], "ts": _ts(int(t[i])), "expires_at": _ts(e)}
-        )
-    last = n - 1
-    last_exp = None if np.isnan(exp[last]) else int(exp[last])
-    cur = (int(t[last]), int(q[last]), None if is_delete[last] else values[last], last_exp, bool(is_delete[last]))
-    state.update(cur)
-    _wake_at_expiry(state, cur[3])
-    yield _frame(out)
+    current = state.get if state.exists else None
+    changes = []
+    for ts, seq, value, ttl in _writes(batches):
+        # A repeat of the same (ts, seq) is not newer than its first copy.
+        if current is not None and (ts, seq) <= (current[0], current[1]):
+            continue
+        live = current is not None and not current[4]
+        if live and current[3] is not None and current[3] <= ts:
+            changes.append((k, current[3], "expire", None, None, None, current[3]))
+            live = False
+        expires = None if value is None or ttl is None else ts + ttl * _US
+        if value is not None:
+            changes.append((k, ts, "upsert", seq, value, ts, expires))
+        elif live:
+            changes.append((k, ts, "delete", seq, None, ts, None))
+        current = (ts, seq, value, expires, value is None)
+    if current is not None:
+        state.update(current)
+        _wake_at_expiry(state, current[3])
+    if changes:
+        yield _frame(changes)
 
 
 def latest_with_ttl(writes: DataFrame, watermark_delay: str) -> DataFrame:
