@@ -61,3 +61,10 @@ def test_many_patterns_are_found_literally(spark):
         for i, text in enumerate(texts):
             expected = (None if patterns else False) if text is None else any(p in text for p in patterns)
             assert found[i] == expected, (text, patterns[:5])
+
+
+def test_named_attacks_use_the_events_that_training_has_described(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    plans.attack_type_model(spark, folder)
+    monkeypatch.setattr(plans, "described_events", None)
+    assert plans.named_attacks(spark, folder).count() > 0

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from trafficlens.operators import attack_types as at
 from trafficlens.operators import events as ev
 from trafficlens.operators.model import load_model, save_model, with_split
-from trafficlens.plans.common import dataset_path, prepare, version_path
+from trafficlens.plans.common import dataset_path, landed_bytes, prepare, version_path
 from trafficlens.sources import tables
-from trafficlens.sources.current import read_current, replace_current
+from trafficlens.sources.current import current_version, read_current, replace_current
 from trafficlens.sources.sinks import replace_and_read
 
+# The landed tables that the description of an event is made from.
+SOURCES = ("access_messages", "sqli_signatures")
+
 
 def described_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean event once, with the signs that the model judges it by."""
@@ -23,14 +26,31 @@ def described_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.with_history(replace_and_read(signs.dropDuplicates(["event_id"]), version_path(spark, data_dir, "event_signs")))
 
 
+def store_described_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the events, store them for those that need them next, and return the stored table."""
+    size = landed_bytes(spark, data_dir, *SOURCES)
+    path = version_path(spark, data_dir, "described_events")
+    events = replace_and_read(described_events(spark, data_dir), path)
+    replace_current(spark.range(1).select(F.lit(path).alias("path")), dataset_path(spark, data_dir, "current_described_events"), mark=size)
+    return events
+
+
+def stored_described_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events as described last; they are described again only if messages or signatures have landed since."""
+    root = dataset_path(spark, data_dir, "current_described_events")
+    version = current_version(spark, root)
+    if version is None or version[1] != landed_bytes(spark, data_dir, *SOURCES):
+        return store_described_events(spark, data_dir)
+    return spark.read.parquet(read_current(spark, root, "path string").first()["path"])
+
+
 def attack_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model on four fifths of the events that senders labelled, save it, and predict the held-out fifth.
 
     The model sees what an event looks like and what its address sent in the minutes before, never the address itself.
     """
-    labelled = described_events(spark, data_dir).where(F.col("attack_type").isin(*at.CLASSES))
-    signs = with_split(labelled, id_col="event_id").select("event_id", "attack_type", "is_test", *at.EVENT_SIGNS, *at.HISTORY_SIGNS)
-    rows = replace_and_read(signs, version_path(spark, data_dir, "attack_type_rows"))
+    labelled = store_described_events(spark, data_dir).where(F.col("attack_type").isin(*at.CLASSES))
+    rows = with_split(labelled, id_col="event_id")
     model = at.fit_attack_types(rows.where("NOT is_test"))
     path = version_path(spark, data_dir, "attack_type_models")
     save_model(model, path)
@@ -49,5 +69,5 @@ def named_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     if chosen is None:
         attack_type_model(spark, data_dir)
         chosen = read_current(spark, root, "path string").first()
-    events = at.predict_attack_types(load_model(chosen["path"]), described_events(spark, data_dir))
+    events = at.predict_attack_types(load_model(chosen["path"]), stored_described_events(spark, data_dir))
     return events.where(F.col("predicted_label") != at.NORMAL).select("event_id", "source_ip", "event_time", "predicted_label")
