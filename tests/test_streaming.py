@@ -264,3 +264,18 @@ def test_a_key_without_a_newer_write_gives_no_frame():
 
     old = pd.DataFrame({"clock": [pd.NaT], "ts": [pd.Timestamp(10, unit="us")], "seq": [5], "value": ["repeated"], "ttl_s": [None]})
     assert list(_latest_with_ttl(("threat:a",), iter([old]), State())) == []
+
+
+def test_scored_batches_are_not_held_in_memory(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    model = saved_model(spark, folder)
+
+    def persist(*_):
+        raise AssertionError("a batch may be larger than the memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    paths = det.DetectionPaths(str(tmp_path / "job"))
+    await_all(det.start_detection(read_landed_messages(spark, f"{folder}/access_messages.parquet"), model, paths))
+    log = read_batches(spark, paths.threat_log)
+    assert read_batches(spark, paths.audit).count() == log.count() > 0
+    assert [r["threats"] for r in read_batches(spark, paths.summary).collect()] == [log.count()]

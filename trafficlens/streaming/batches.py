@@ -61,6 +61,16 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | str | No
         return spark.createDataFrame([], fields)
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows of one batch that ``write_batch`` has partitioned by one column, without looking at other batches."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/*/batch_id={batch_id}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def last_emission(updates: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row emitted in the latest batch (update-mode output to final result)."""
     value_cols = [c for c in updates.columns if c not in keys and c != "batch_id"]

@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,7 @@ from trafficlens.operators import reports
 from trafficlens.operators import traffic as tr
 from trafficlens.schemas import RECORD_FIELDS, THREAT_LOG_SCHEMA
 from trafficlens.sources.tables import spread
-from trafficlens.streaming.batches import write_batch
+from trafficlens.streaming.batches import read_batch, write_batch
 from trafficlens.streaming.keyed_state import latest_with_ttl
 
 
@@ -87,28 +87,29 @@ def scored_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _detection_batch(model: PipelineModel, paths: DetectionPaths, ttl_seconds: int):
+    """Score a batch in one pass that counts its events and writes the flagged ones; the rest follows from those."""
+
     def process(messages: DataFrame, batch_id: int) -> None:
-        batch = scored_stream(spread(messages), model).persist()
-        try:
-            summary = batch.agg(
-                F.count(F.lit(1)).alias("messages"),
-                F.coalesce(F.sum("is_threat"), F.lit(0)).cast("bigint").alias("threats"),
-            ).where(F.col("messages") > 0)
-            write_batch(summary, paths.summary, batch_id)
-            flagged = bl.threat_log(batch.where(F.col("is_threat") == 1), ttl_seconds)
-            write_batch(flagged.withColumn("flag_date", F.to_date("flagged_at")), paths.threat_log, batch_id, ["flag_date"])
-            slice_seconds = max(1, min(BLOCK_SLICE_SECONDS, ttl_seconds))
-            write_batch(bl.latest_per_slice(flagged, slice_seconds), paths.newest_threats, batch_id)
-            lines = flagged.select(
-                "event_id",
-                "source_ip",
-                "attack_type",
-                "ml_score",
-                reports.audit_line(F.col("source_ip"), F.col("attack_type"), F.col("ml_score")).alias("line"),
-            )
-            write_batch(lines, paths.audit, batch_id)
-        finally:
-            batch.unpersist()
+        counts = Observation()
+        events = scored_stream(spread(messages), model).observe(
+            counts, F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("is_threat"), F.lit(0)).alias("threats")
+        )
+        flagged = bl.threat_log(events.where(F.col("is_threat") == 1), ttl_seconds)
+        write_batch(flagged.withColumn("flag_date", F.to_date("flagged_at")), paths.threat_log, batch_id, ["flag_date"])
+        found = {"messages": 0, "threats": 0} | counts.get
+        summary = messages.sparkSession.range(1).select(*[F.lit(found[name]).cast("bigint").alias(name) for name in ("messages", "threats")])
+        write_batch(summary.where(F.col("messages") > 0), paths.summary, batch_id)
+        flagged = read_batch(messages.sparkSession, paths.threat_log, batch_id, flagged.schema)
+        slice_seconds = max(1, min(BLOCK_SLICE_SECONDS, ttl_seconds))
+        write_batch(bl.latest_per_slice(flagged, slice_seconds), paths.newest_threats, batch_id)
+        lines = flagged.select(
+            "event_id",
+            "source_ip",
+            "attack_type",
+            "ml_score",
+            reports.audit_line(F.col("source_ip"), F.col("attack_type"), F.col("ml_score")).alias("line"),
+        )
+        write_batch(lines, paths.audit, batch_id)
 
     return process
 
