@@ -28,3 +28,10 @@ def test_even_models_and_empty_sets(spark):
     tests = refresh.labelled_rows(spark, data_dir("sf0.001")).where("is_test AND test_set = 'events'")
     found = {r["test_set"]: tuple(r)[1:] for r in refresh.compare_models(model, model, tests).collect()}
     assert found["training_rows"] == (0, 0, 0) and found["events"][1] == found["events"][2] > 0
+
+
+def test_messages_are_parsed_once(spark, monkeypatch):
+    fit, read = refresh.mdl.fit_forest, []
+    monkeypatch.setattr(refresh.mdl, "fit_forest", lambda rows, **settings: read.extend(rows.inputFiles()) or fit(rows, **settings))
+    refresh.model_refresh(spark, data_dir("sf0.001"))
+    assert read and not any("access_messages" in file for file in read)

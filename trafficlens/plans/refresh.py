@@ -42,7 +42,8 @@ def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     even. It is saved in a folder of its own before ``model_in_service`` finds it, so a failure changes nothing.
     """
     prepare(spark)
-    rows = labelled_rows(spark, data_dir)
+    # Stored, since the fit and the comparison read it several times.
+    rows = replace_and_read(labelled_rows(spark, data_dir), version_path(spark, data_dir, "refresh_rows"))
     current, candidate = saved_model(spark, data_dir), mdl.fit_forest(rows.where("NOT is_test"))
     counts = replace_and_read(compare_models(current, candidate, rows.where("is_test")), version_path(spark, data_dir, "model_refresh"))
     better = counts.agg(F.sum("candidate_correct") > F.sum("current_correct")).first()[0]
