@@ -279,3 +279,15 @@ def test_scored_batches_are_not_held_in_memory(spark, tmp_path, monkeypatch):
     log = read_batches(spark, paths.threat_log)
     assert read_batches(spark, paths.audit).count() == log.count() > 0
     assert [r["threats"] for r in read_batches(spark, paths.summary).collect()] == [log.count()]
+
+
+def test_parsed_batches_are_written_in_one_pass(spark, tmp_path, monkeypatch):
+    def persist(*_):
+        raise AssertionError("a batch may be larger than the memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    await_all(jobs.start_parse_events(read_landed_messages(spark, f"{data_dir('odd')}/access_messages.parquet"), str(tmp_path)))
+    quarantine = read_batches(spark, f"{tmp_path}/messages/part=quarantine")
+    expected = events.malformed_messages(spark, data_dir("odd"))
+    assert quarantine.count() == expected.count() > 0
+    assert quarantine.select(*expected.columns).exceptAll(expected).count() == 0

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.config import DEFAULT_AS_OF, run_path, table_path
-from trafficlens.functions.payload import has_text, to_json_keep_nulls
+from trafficlens.functions.payload import corrupt_reason, has_text, to_json_keep_nulls
 from trafficlens.functions.rules import ATTACK_RULE_LABELS, is_threat_key
 from trafficlens.functions.timefmt import bucket_start
 from trafficlens.operators import events as ev
@@ -76,16 +76,21 @@ def _start(df: DataFrame, name: str, process, checkpoint: str, trigger: dict | N
 
 
 def start_parse_events(messages: DataFrame, out_root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append typed events to ``out_root/events`` and corrupt messages to ``out_root/quarantine``."""
+    """Append typed events to ``out_root/messages/part=events`` and corrupt messages to ``part=quarantine`` beside it.
+
+    One pass over a batch writes both, so nothing of it is held in memory.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = ev.parse_events(batch, keep_payload=True).persist()
-        try:
-            typed = parsed.where(~F.col("is_corrupt")).select(*[c for c in PARSED_COLUMNS if c != "is_corrupt"])
-            write_batch(typed, f"{out_root}/events", batch_id)
-            write_batch(ev.malformed_messages(parsed), f"{out_root}/quarantine", batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = ev.parse_events(batch, keep_payload=True)
+        corrupt = F.col("is_corrupt")
+        rows = parsed.select(
+            *[c for c in PARSED_COLUMNS if c != "is_corrupt"],
+            F.when(corrupt, F.col("payload")).alias("payload"),
+            F.when(corrupt, corrupt_reason(F.col("payload"))).alias("reason"),
+            F.when(corrupt, "quarantine").otherwise("events").alias("part"),
+        )
+        write_batch(rows, f"{out_root}/messages", batch_id, ["part"])
 
     return _start(messages, "parse_events", process, f"{out_root}/checkpoint", trigger)
 
@@ -99,7 +104,7 @@ def stream_parse_events(
     src = read_landed_messages(spark, source_path or table_path(data_dir, "access_messages"), max_files_per_trigger)
     await_all(start_parse_events(src, root))
     fields = [f for f in TYPED_EVENT_SCHEMA if f.name in PARSED_COLUMNS and f.name != "is_corrupt"]
-    return read_batches(spark, f"{root}/events", T.StructType(fields)).drop("batch_id")
+    return read_batches(spark, f"{root}/messages/part=events", T.StructType(fields)).drop("batch_id")
 
 
 # -- second feed ---------------------------------------------------------------------------------
