@@ -85,3 +85,29 @@ def test_newest_threat_per_slice_blocks_the_same(spark):
         as_of = F.timestamp_seconds(F.lit(second))
         live = [{tuple(r) for r in bl.live_blocklist(t, as_of, ["source_ip", "event_id", "expires_at"]).collect()} for t in (log, newest)]
         assert live[0] == live[1] and live[0]
+
+
+def test_entries_follow_writes_of_any_lateness(spark):
+    # Made-up writes, one list per batch: (key, second, number, value, second of expiry).
+    batches = [
+        [("a", 10, 1, "first", 20), ("a", 30, 2, "again", 40), ("b", 35, 3, "only", 45), ("a", 10, 1, "first", 20)],
+        [("a", 25, 4, "older than the entry", 35), ("a", 30, 2, "again", 40), ("b", 40, 5, "renewed", 50)],
+        [("c", 100, 6, "newest", 110), ("b", 45, 7, "late", 55)],
+        [("b", 60, 8, "after the end", 105)],
+    ]
+    schema = "key string, ts long, seq long, value string, expires_at long"
+    times = {name: F.timestamp_seconds(name) for name in ("ts", "expires_at")}
+    entries, changes = spark.createDataFrame([], schema).withColumns(times), []
+    for batch in batches:
+        rows = bl.updated_entries(entries, spark.createDataFrame(batch, schema).withColumns(times), "30 seconds")
+        found = rows.withColumns({name: F.unix_seconds(name) for name in ("change_at", "ts", "expires_at")}).collect()
+        changes.append(sorted((r.key, r.change_at, r.change, r.value) for r in found if r.change))
+        kept = [(r.key, r.ts, r.seq, r.value, r.expires_at) for r in found if not r.change]
+        entries = spark.createDataFrame(kept, schema).withColumns(times)
+    assert changes == [
+        [("a", 10, "upsert", "first"), ("a", 20, "expire", None), ("a", 30, "upsert", "again"), ("b", 35, "upsert", "only")],
+        [("b", 40, "upsert", "renewed")],
+        [("a", 40, "expire", None), ("b", 45, "upsert", "late"), ("b", 55, "expire", None), ("c", 100, "upsert", "newest")],
+        [("b", 60, "upsert", "after the end")],
+    ]
+    assert sorted(kept) == [("a", 30, 2, None, 40), ("b", 60, 8, "after the end", 105), ("c", 100, 6, "newest", 110)]

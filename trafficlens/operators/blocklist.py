@@ -9,7 +9,7 @@ enter the blocklist.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.config import THREAT_TTL_SECONDS
@@ -65,6 +65,47 @@ def latest_per_slice(log: DataFrame, slice_seconds: int) -> DataFrame:
     return latest.select("latest.*")
 
 
+def updated_entries(entries: DataFrame, writes: DataFrame, delay: str) -> DataFrame:
+    """Apply ``writes`` to the blocklist's ``entries``, one per key: what changed, and the new entries.
+
+    Both have ``key, ts, seq, value, expires_at``. A write is applied if its (ts, seq) is greater than that of the
+    key's entry, however late it comes. The result has an 'upsert' per applied write and an 'expire' per entry that
+    ended before the next write, or ``delay`` before the newest write of all keys. Rows without a ``change`` are the
+    new entries; one that has ended keeps its time but no value.
+    """
+    clock = entries.select("ts").unionByName(writes.select("ts")).agg((F.max("ts") - F.lit(delay).cast("interval")).alias("clock"))
+    order = F.struct("ts", "seq")
+    rows = entries.withColumn("is_write", F.lit(False)).unionByName(writes.withColumn("is_write", F.lit(True)))
+    rows = rows.withColumn("entry", F.max(F.when(~F.col("is_write"), order)).over(Window.partitionBy("key")))
+    newer = rows.where(~F.col("is_write") | F.col("entry").isNull() | (order > F.col("entry"))).dropDuplicates(["key", "ts", "seq"])
+
+    by_time = Window.partitionBy("key").orderBy("ts", "seq")
+    last_end = F.lag(F.when(F.col("value").isNotNull(), F.col("expires_at"))).over(by_time)
+    rows = newer.withColumns({"last_end": last_end, "is_latest": F.lead("ts").over(by_time).isNull()}).crossJoin(F.broadcast(clock))
+    is_write, is_latest = F.col("is_write"), F.col("is_latest")
+    has_ended = F.coalesce(is_latest & F.col("value").isNotNull() & (F.col("expires_at") <= F.col("clock")), F.lit(False))
+
+    def row(change: str | None, at: Column | None, expires_at: Column, seq: Column | None = None, value: Column | None = None, ts: Column | None = None) -> Column:
+        return F.struct(
+            "key",
+            F.lit(at).cast("timestamp").alias("change_at"),
+            F.lit(change).cast("string").alias("change"),
+            F.lit(seq).cast("bigint").alias("seq"),
+            F.lit(value).cast("string").alias("value"),
+            F.lit(ts).cast("timestamp").alias("ts"),
+            expires_at.alias("expires_at"),
+        )
+
+    last_end, seq, value, ts, expires_at = map(F.col, ("last_end", "seq", "value", "ts", "expires_at"))
+    found = F.array(
+        F.when(is_write & (last_end <= ts), row("expire", last_end, last_end)),
+        F.when(is_write, row("upsert", ts, expires_at, seq, value, ts)),
+        F.when(has_ended, row("expire", expires_at, expires_at)),
+        F.when(is_latest, row(None, None, expires_at, seq, F.when(~has_ended, value), ts)),
+    )
+    return rows.select(F.explode(F.array_compact(found)).alias("row")).select("row.*")
+
+
 def live_blocklist(log: DataFrame, as_of: Column, columns: list[str], ttl_seconds: int | None = None) -> DataFrame:
     """Addresses blocked at ``as_of``: the latest entry per address, if not yet expired.
 

@@ -9,10 +9,10 @@ checkpoint:
   batch's message and threat counts go to the batch summary. All writes
   replace the batch's own folder, so a replayed batch leaves one copy.
 * blocklist: follows the newest threat of each address and ten seconds, which
-  the detection query picks from every batch, and keeps it keyed by source
-  address in streaming state with a 300 s time-to-live, emitted as a change log
-  (messages are parsed and scored once, and a flood reaches the state function
-  as a few rows).
+  the detection query picks from every batch, and joins it with the stored
+  entry of its source address, which lives for 300 s; what changes goes to a
+  change log (messages are parsed and scored once, and a flood reaches the
+  blocklist as a few rows).
 * profile: per address, mean size and largest latency in sliding windows
   under an event-time watermark, in update mode.
 """
@@ -35,8 +35,8 @@ from trafficlens.operators import reports
 from trafficlens.operators import traffic as tr
 from trafficlens.schemas import RECORD_FIELDS, THREAT_LOG_SCHEMA
 from trafficlens.sources.tables import spread
-from trafficlens.streaming.batches import read_batch, write_batch
-from trafficlens.streaming.keyed_state import latest_with_ttl
+from trafficlens.streaming.batches import drop_batches, read_batch, read_batches, write_batch
+from trafficlens.streaming.keyed_state import CHANGE_SCHEMA
 
 
 # Of an address's threats in one batch, the newest in each slice of this length goes to the blocklist.
@@ -73,6 +73,10 @@ class DetectionPaths:
     def blocklist(self) -> str:
         return f"{self.root}/blocklist_changes"
 
+    @property
+    def blocklist_entries(self) -> str:
+        return f"{self.root}/blocklist_entries"
+
     @property
     def profile(self) -> str:
         return f"{self.root}/traffic_profile"
@@ -135,15 +139,14 @@ def start_detection(
 
 
 def flagged_writes(log: DataFrame) -> DataFrame:
-    """Threat-log rows with an address and a time, as keyed writes for the blocklist state."""
+    """Threat-log rows with an address and a time, as writes to the blocklist."""
     record = to_json_keep_nulls(F.struct(*[F.col(f) for f in RECORD_FIELDS]))
-    ttl = (F.unix_seconds(F.col("expires_at")) - F.unix_seconds(F.col("flagged_at"))).cast("int")
     return log.where(F.col("source_ip").isNotNull() & F.col("flagged_at").isNotNull()).select(
         F.col("source_ip").alias("key"),
         F.col("flagged_at").alias("ts"),
         F.col("event_id").alias("seq"),
         record.alias("value"),
-        ttl.alias("ttl_s"),
+        "expires_at",
     )
 
 
@@ -151,8 +154,8 @@ def newest_threats_stream(spark: SparkSession, paths: DetectionPaths) -> DataFra
     """The newest threats of every detection batch, read as a stream.
 
     A replayed detection batch rewrites its own folder; the rewritten files
-    are read again, which the keyed state ignores (a write is applied only if
-    it is newer than the state), and files replaced before they were read are
+    are read again, which the blocklist ignores (a write is applied only if
+    it is newer than the address's entry), and files replaced before they were read are
     skipped.
     """
     jvm = spark.sparkContext._jvm
@@ -166,6 +169,22 @@ def newest_threats_stream(spark: SparkSession, paths: DetectionPaths) -> DataFra
     )
 
 
+def _blocklist_batch(paths: DetectionPaths, delay: str):
+    """Join a batch's writes with the entries that the batch before left, and write the new entries and what changed."""
+
+    def process(threats: DataFrame, batch_id: int) -> None:
+        spark = threats.sparkSession
+        before = read_batches(spark, f"{paths.blocklist_entries}/batch_id={batch_id - 1}", CHANGE_SCHEMA)
+        entries = before.where("change IS NULL").select("key", "ts", "seq", "value", "expires_at")
+        write_batch(bl.updated_entries(entries, flagged_writes(threats), delay), paths.blocklist_entries, batch_id)
+        updated = spark.read.schema(CHANGE_SCHEMA).parquet(f"{paths.blocklist_entries}/batch_id={batch_id}")
+        write_batch(updated.where("change IS NOT NULL"), paths.blocklist, batch_id)
+        # The batch before is finished, so only its entries can still be needed.
+        drop_batches(spark, paths.blocklist_entries, batch_id - 2)
+
+    return process
+
+
 def start_blocklist(
     spark: SparkSession,
     paths: DetectionPaths,
@@ -173,16 +192,16 @@ def start_blocklist(
     watermark_delay: str = "15 minutes",
     name: str = "blocklist_state",
 ) -> StreamingQuery:
-    """Start the blocklist query: the latest flagged record per address with its TTL, as a change log.
+    """Start the blocklist query: the latest flagged record per address until it expires, as a change log.
 
     It follows what the detection query writes, so each message is parsed and
     scored once, by the detection query.
     """
-    changes = latest_with_ttl(flagged_writes(newest_threats_stream(spark, paths)), watermark_delay)
     return (
-        changes.writeStream.queryName(name)
-        .foreachBatch(lambda df, batch_id: write_batch(df, paths.blocklist, batch_id))
-        .option("checkpointLocation", paths.checkpoint("blocklist"))
+        newest_threats_stream(spark, paths)
+        .writeStream.queryName(name)
+        .foreachBatch(_blocklist_batch(paths, watermark_delay))
+        .option("checkpointLocation", paths.checkpoint("blocklist_entries"))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
