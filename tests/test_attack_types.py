@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from conftest import data_dir, rows_as_tuples
 from pyspark.sql import functions as F
 
 from trafficlens.functions.patterns import contains_any
 from trafficlens.operators import attack_types as at
+from trafficlens.operators import forest as fo
 from trafficlens.operators.model import with_split
 from trafficlens.plans import attack_types as plans
 
@@ -68,3 +71,48 @@ def test_named_attacks_use_the_events_that_training_has_described(spark, monkeyp
     plans.attack_type_model(spark, folder)
     monkeypatch.setattr(plans, "described_events", None)
     assert plans.named_attacks(spark, folder).count() > 0
+
+
+def test_forest_does_not_depend_on_how_events_are_laid_out(spark, tmp_path):
+    events = plans.described_events(spark, data_dir("sf0.001")).where(F.col("attack_type").isin(*at.CLASSES)).cache()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    forests = []
+    for partitions in (3, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        forests.append(at.fit_attack_types(events.repartition(partitions), num_trees=5))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    fo.save_forest(spark, forests[0], str(tmp_path / "forest"))
+    saved = fo.load_forest(spark, str(tmp_path / "forest"))
+    predictions = lambda forest: set(rows_as_tuples(at.predict_attack_types(forest, events), ["event_id", "predicted_label"]))
+    first, *others = map(predictions, (*forests, saved))
+    assert all(first == other for other in others)
+    assert all(np.array_equal(a, b) for part in (0, 1) for a, b in zip(forests[0][part], forests[1][part]))
+
+
+def test_forest_counts_every_row_and_cuts_where_sides_are_purest(spark):
+    rng = random.Random(3)
+    # Made-up rows of three classes; the class follows from both signs, and some labels are wrong.
+    rows = [(i, a := rng.randint(-1, 400), b := rng.randint(0, 3), rng.randint(0, 2) if i % 20 == 0 else (a > 150) + (b > 1)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "id long, a int, b int, class int")
+    ids = np.array([r[0] for r in table.select(F.xxhash64("id")).collect()]).view(np.uint64)
+    forest = fo.grow_forest(table, ["a", "b"], F.col("class"), F.col("id"), 3, num_trees=4, max_depth=1, max_bins=16, seed=7)
+    values, edges = np.array([r[1:3] for r in rows]).T, fo.bin_edges(table, ["a", "b"], 16)
+    assert len(edges[0]) == 15 and len(edges[1]) == 3
+
+    def impurity(labels, drawn):
+        counts = np.bincount(labels, drawn, 3)
+        return counts.sum() - (counts**2).sum() / max(counts.sum(), 1)
+
+    labels = np.array([r[3] for r in rows])
+    for tree in range(4):
+        drawn = fo.draws(ids, tree, 7)
+        assert 0.9 < drawn.mean() < 1.1
+        above = lambda sign, cut: values[sign] > cut
+        cost = lambda side: impurity(labels[side], drawn[side]) + impurity(labels[~side], drawn[~side])
+        chosen = above(forest.signs[0][tree, 0], forest.cuts[0][tree, 0])
+        assert np.isclose(cost(chosen), min(cost(above(sign, cut)) for sign in (0, 1) for cut in edges[sign]))
+        for place, side in enumerate((~chosen, chosen)):
+            counts = np.bincount(labels[side], drawn[side], 3)
+            assert np.allclose(forest.shares[tree, place], counts / counts.sum())
+    with pytest.raises(ValueError):
+        fo.grow_forest(table.limit(0), ["a", "b"], F.col("class"), F.col("id"), 3, num_trees=4, max_depth=1, max_bins=16, seed=7)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.patterns import contains_any
 from trafficlens.functions.rules import BRUTE_FORCE, DDOS, NORMAL, SQLI, SQLMAP_AGENT_PREFIX, error_flag
+from trafficlens.operators.forest import Forest, forest_classes, grow_forest
 from trafficlens.operators.labels import load_patterns
 
 # The classes in the order of their numbers in the model.
@@ -63,22 +63,22 @@ def with_history(events: DataFrame, slice_seconds: int = 30, slices: int = 10) -
     return events.join(history, ["source_ip", "slice"], "left").drop("slice").fillna(0, list(HISTORY_SIGNS))
 
 
-def fit_attack_types(train: DataFrame, id_col: str = "event_id", num_trees: int = 60, max_depth: int = 10, seed: int = 42) -> PipelineModel:
+def fit_attack_types(train: DataFrame, id_col: str = "event_id", num_trees: int = 60, max_depth: int = 10, seed: int = 42) -> Forest:
     """A forest over both kinds of signs, fitted on ``train`` with its ``attack_type``.
 
-    Rows are laid out by their id first, so the same events give the same forest whatever their addresses and however
-    they were read.
+    The same events give the same forest whatever their addresses and however they were read.
     """
-    signs = [*EVENT_SIGNS, *HISTORY_SIGNS]
     number = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("attack_type")) - 1
-    rows = train.select(id_col, *signs, number.cast("double").alias("class"))
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forest = RandomForestClassifier(labelCol="class", numTrees=num_trees, maxDepth=max_depth, seed=seed, maxBins=64)
-    steps = [VectorAssembler(inputCols=signs, outputCol="features"), forest]
-    return Pipeline(stages=steps).fit(rows.repartition(partitions, id_col).sortWithinPartitions(id_col))
+    return grow_forest(
+        train, [*EVENT_SIGNS, *HISTORY_SIGNS], number, F.col(id_col), len(CLASSES), num_trees=num_trees, max_depth=max_depth, max_bins=64, seed=seed
+    )
 
 
-def predict_attack_types(model: PipelineModel, events: DataFrame) -> DataFrame:
+def predict_attack_types(model: Forest, events: DataFrame) -> DataFrame:
     """Adds ``predicted_label``, one of the four classes."""
-    predicted = F.element_at(F.array(*map(F.lit, CLASSES)), F.col("prediction").cast("int") + 1)
-    return model.transform(events).withColumn("predicted_label", predicted).drop("features", "rawPrediction", "probability", "prediction")
+
+    @F.pandas_udf("int")
+    def number(*signs: pd.Series) -> pd.Series:
+        return pd.Series(forest_classes(model, np.stack(signs)))
+
+    return events.withColumn("predicted_label", F.element_at(F.array(*map(F.lit, CLASSES)), number(*EVENT_SIGNS, *HISTORY_SIGNS) + 1))

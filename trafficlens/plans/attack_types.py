@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators import attack_types as at
 from trafficlens.operators import events as ev
-from trafficlens.operators.model import load_model, save_model, with_split
+from trafficlens.operators.forest import load_forest, save_forest
+from trafficlens.operators.model import with_split
 from trafficlens.plans.common import dataset_path, landed_bytes, prepare, version_path
 from trafficlens.sources import tables
 from trafficlens.sources.current import current_version, read_current, replace_current
@@ -52,9 +53,9 @@ def attack_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = store_described_events(spark, data_dir).where(F.col("attack_type").isin(*at.CLASSES))
     rows = with_split(labelled, id_col="event_id")
     model = at.fit_attack_types(rows.where("NOT is_test"))
-    path = version_path(spark, data_dir, "attack_type_models")
-    save_model(model, path)
-    replace_current(spark.range(1).select(F.lit(path).alias("path")), dataset_path(spark, data_dir, "attack_type_model"))
+    path = version_path(spark, data_dir, "attack_type_forests")
+    save_forest(spark, model, path)
+    replace_current(spark.range(1).select(F.lit(path).alias("path")), dataset_path(spark, data_dir, "attack_type_forest"))
     predicted = at.predict_attack_types(model, rows.where("is_test"))
     return predicted.select("event_id", F.col("attack_type").alias("sender_label"), "predicted_label")
 
@@ -64,10 +65,10 @@ def named_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Trains the model first if there is none.
     """
-    root = dataset_path(spark, data_dir, "attack_type_model")
+    root = dataset_path(spark, data_dir, "attack_type_forest")
     chosen = read_current(spark, root, "path string").first()
     if chosen is None:
         attack_type_model(spark, data_dir)
         chosen = read_current(spark, root, "path string").first()
-    events = at.predict_attack_types(load_model(chosen["path"]), stored_described_events(spark, data_dir))
+    events = at.predict_attack_types(load_forest(spark, chosen["path"]), stored_described_events(spark, data_dir))
     return events.where(F.col("predicted_label") != at.NORMAL).select("event_id", "source_ip", "event_time", "predicted_label")
